@@ -1,6 +1,8 @@
-"""Column expressions that parse the text formats of the raw scrapes.
+"""Expressions that parse the text formats of the raw scrapes.
 
-All are built-in Spark expressions, so they stay inside whole-stage codegen.
+Each rule is written once as Spark SQL text (``*_sql`` takes the SQL text of
+its input) and wrapped as a Column for the DataFrame API.  All are built-in
+expressions, so they stay inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -8,71 +10,88 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staylytics.functions.sqltext import ident
+
 # A money amount once one leading '$' is removed and the ends are trimmed:
 # digits with thousands commas, then an optional '.' fraction of digits.  A
 # comma after the decimal point (European '1.250,00') is not money.
-_MONEY_BODY = r"^[0-9,]*[0-9][0-9,]*(\.[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_PERCENT = r"^[0-9]+(\.[0-9]+)?$"
+MONEY_BODY_PATTERN = r"^[0-9,]*[0-9][0-9,]*(\\.[0-9]+)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PERCENT_BODY_PATTERN = r"^[0-9]+(\\.[0-9]+)?$"
+RATE_PATTERN = r"^[0-9]{1,3}%$"
+_WHITE_SPACE = r"' \t\r\n'"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def money_body_sql(x: str) -> str:
+    """Text with one leading '$' removed and white space trimmed from both ends.
 
+    Plain string functions rather than regular-expression replacement: this
+    runs on every calendar night, and regex replacement costs three times as
+    much.
+    """
+    return f"btrim(CASE WHEN startswith({x}, '$') THEN substr({x}, 2) ELSE {x} END, {_WHITE_SPACE})"
 
-_WHITE_SPACE = " \t\r\n"
 
+def is_money_sql(x: str) -> str:
+    return f"({money_body_sql(x)} RLIKE '{MONEY_BODY_PATTERN}')"
 
-def _trim_ws(c: Column) -> Column:
-    return F.btrim(c, F.lit(_WHITE_SPACE))
 
+def money_sql(x: str) -> str:
+    body = money_body_sql(x)
+    return f"CASE WHEN {body} RLIKE '{MONEY_BODY_PATTERN}' THEN try_cast(replace({body}, ',', '') AS DOUBLE) END"
 
-def money_body(c: str | Column) -> Column:
-    """Text of a money value with one leading '$' removed and ends trimmed.
 
-    Plain string functions rather than regular expressions: this runs once
-    per calendar night, and regex replacement costs three times as much.
-    """
-    c = _col(c)
-    return _trim_ws(F.when(c.startswith("$"), F.substr(c, F.lit(2))).otherwise(c))
+def percent_sql(x: str) -> str:
+    body = f"btrim(replace({x}, '%', ''), {_WHITE_SPACE})"
+    return f"CASE WHEN {body} RLIKE '{PERCENT_BODY_PATTERN}' THEN try_cast({body} AS DOUBLE) END"
+
+
+def is_rate_percent_sql(x: str) -> str:
+    return (f"({x} RLIKE '{RATE_PATTERN}' AND "
+            f"try_cast(substr({x}, 1, length({x}) - 1) AS INT) <= 100)")
+
 
+def flag_sql(x: str) -> str:
+    return f"CAST(CASE {x} WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS INT)"
 
-def is_money(c: str | Column) -> Column:
-    """True when non-null text is a parseable amount, false when not, null for null."""
-    return money_body(c).rlike(_MONEY_BODY)
 
+def is_flag_sql(x: str) -> str:
+    return f"({x} IN ('t', 'f'))"
 
-def parse_money(c: str | Column) -> Column:
+
+def iso_date_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE '{ISO_DATE_PATTERN}' THEN try_to_date({x}, 'yyyy-MM-dd') END"
+
+
+def parse_money(name: str) -> Column:
     """'$1,250.00' -> 1250.0; '1250' -> 1250.0; null or anything else -> null."""
-    body = money_body(c)
-    return F.when(body.rlike(_MONEY_BODY),
-                  F.replace(body, F.lit(","), F.lit("")).try_cast("double"))
+    return F.expr(money_sql(ident(name)))
+
+
+def is_money(name: str) -> Column:
+    """True when the text is a parseable amount, false when not, null for null."""
+    return F.expr(is_money_sql(ident(name)))
 
 
-def parse_percent(c: str | Column) -> Column:
+def parse_percent(name: str) -> Column:
     """'95%' -> 95.0; text that is not a number once '%' is dropped -> null."""
-    body = _trim_ws(F.replace(_col(c), F.lit("%"), F.lit("")))
-    return F.when(body.rlike(_PERCENT), body.try_cast("double"))
+    return F.expr(percent_sql(ident(name)))
 
 
-def is_rate_percent(c: str | Column) -> Column:
+def is_rate_percent(name: str) -> Column:
     """True for an integer 0-100 followed by '%'."""
-    body = _col(c)
-    return body.rlike(r"^[0-9]{1,3}%$") & (
-        F.regexp_extract(body, r"^([0-9]+)%$", 1).try_cast("int") <= 100)
+    return F.expr(is_rate_percent_sql(ident(name)))
 
 
-def parse_flag(c: str | Column) -> Column:
+def parse_flag(name: str) -> Column:
     """'t' -> 1, 'f' -> 0 (exact, case matters); anything else -> null."""
-    c = _col(c)
-    return F.when(c == "t", F.lit(1)).when(c == "f", F.lit(0)).cast("int")
+    return F.expr(flag_sql(ident(name)))
 
 
-def is_flag(c: str | Column) -> Column:
-    return _col(c).isin("t", "f")
+def is_flag(name: str) -> Column:
+    return F.expr(is_flag_sql(ident(name)))
 
 
-def parse_iso_date(c: str | Column) -> Column:
+def parse_iso_date(name: str) -> Column:
     """A real date written exactly YYYY-MM-DD, else null ('2026-02-30' is null)."""
-    c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.expr(iso_date_sql(ident(name)))

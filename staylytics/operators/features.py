@@ -13,6 +13,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylytics.functions.sqltext import ident, inline_structs, text
 from staylytics.operators.ranking import long_value_counts, top_k
 from staylytics.schemas import MODEL_FEATURES, TARGETS
 
@@ -100,24 +101,18 @@ def monomials(features: list[str], degree: int) -> list[tuple[str, tuple[int, ..
     return out
 
 
-def monomial_columns(features: list[str], degree: int) -> list[Column]:
-    """One product column per monomial, aliased by its name."""
-    cols = []
-    for name, combo in monomials(features, degree):
-        expr = F.col(features[combo[0]])
-        for i in combo[1:]:
-            expr = expr * F.col(features[i])
-        cols.append(expr.alias(name))
-    return cols
+def monomial_sql(features: list[str], degree: int) -> list[tuple[str, str]]:
+    """(name, SQL product) per monomial."""
+    return [(name, " * ".join(ident(features[i]) for i in combo))
+            for name, combo in monomials(features, degree)]
 
 
 def polynomial_features(scaled: DataFrame, degree: int = 2,
                         features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Long (city, id, term, value) for every monomial up to ``degree``."""
-    terms = F.array(*[F.struct(F.lit(name).alias("term"), expr.alias("value"))
-                      for name, expr in zip([n for n, _ in monomials(features, degree)],
-                                            monomial_columns(features, degree))])
-    return scaled.select("city", "id", F.inline(terms))
+    terms = inline_structs([[(text(name), "term"), (expr, "value")]
+                            for name, expr in monomial_sql(features, degree)])
+    return scaled.select("city", "id", F.expr(terms))
 
 
 def fit_top_n_vocabulary(clean: DataFrame, sizes: dict[str, int] = TOP_N_VOCABULARY) -> DataFrame:
@@ -137,14 +132,15 @@ def top_n_indicator_names(sizes: dict[str, int] = TOP_N_VOCABULARY) -> list[str]
 def apply_top_n_indicators(clean: DataFrame, vocabulary: DataFrame,
                            sizes: dict[str, int] = TOP_N_VOCABULARY) -> DataFrame:
     """0/1 column {column}_top{r}: the listing's value equals the city's r-th label."""
-    wide = vocabulary.groupBy("city").agg(
-        *[F.max(F.when((F.col("column_name") == c) & (F.col("rank") == r), F.col("label")))
-          .alias(f"_lab_{c}_{r}") for c, k in sizes.items() for r in range(1, k + 1)])
+    slots = [(c, r) for c, k in sizes.items() for r in range(1, k + 1)]
+    wide = vocabulary.groupBy("city").agg(*[
+        F.expr(f"max(CASE WHEN column_name = {text(c)} AND rank = {r} THEN label END)").alias(f"_lab_{j}")
+        for j, (c, r) in enumerate(slots)])
     joined = clean.join(wide, "city", "left")
-    return joined.select(
+    return joined.selectExpr(
         "city", "id",
-        *[F.coalesce((F.col(c) == F.col(f"_lab_{c}_{r}")).cast("int"), F.lit(0)).alias(f"{c}_top{r}")
-          for c, k in sizes.items() for r in range(1, k + 1)])
+        *[f"coalesce(CAST({ident(c)} = _lab_{j} AS INT), 0) AS {ident(f'{c}_top{r}')}"
+          for j, (c, r) in enumerate(slots)])
 
 
 def fit_dummy_levels(clean: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> DataFrame:
@@ -156,8 +152,8 @@ def fit_dummy_levels(clean: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> Da
 
 def apply_dummies(clean: DataFrame, levels: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> DataFrame:
     """Long one-hot rows (city, id, column_name, level, value)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])
-    long = clean.select("city", "id", F.inline(pairs))
+    pairs = inline_structs([[(text(c), "column_name"), (ident(c), "v")] for c in columns])
+    long = clean.select("city", "id", F.expr(pairs))
     joined = long.join(levels, ["city", "column_name"])
     return joined.select("city", "id", "column_name", "level",
                          F.coalesce((F.col("v") == F.col("level")).cast("int"), F.lit(0)).alias("value"))

@@ -1,10 +1,10 @@
-"""Fill missing values per group: group means, group modes and constant labels.
+"""Fill missing values per group: group means, group modes and fixed labels.
 
-Group statistics are one aggregate over the table (partial aggregation first,
-so a hot group costs no more than any other); the result has one row per
-group and is joined back on the group key.  Adaptive execution broadcasts it
-when the measured size is under the broadcast threshold and falls back to a
-shuffle join otherwise, so no unchecked broadcast is ever forced.
+Fill values are one aggregate with one row per group (partial aggregation
+first, so a hot group costs no more than any other), joined back on the
+group key.  Adaptive execution broadcasts that small side once its measured
+size is under the broadcast threshold and keeps a shuffle join otherwise,
+so no unchecked broadcast is forced.
 """
 
 from __future__ import annotations
@@ -12,48 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def fill_by_group(df: DataFrame, group_by: list[str], means: list[str] = (),
-                  modes: list[str] = ()) -> DataFrame:
-    """Fill means and modes from one shared group aggregate and one join."""
-    means, modes = list(means), list(modes)
-    if not means and not modes:
-        return df
-    stats = df.groupBy(*group_by).agg(
-        *[F.avg(c).alias("_fill_" + c) for c in means],
-        *[F.mode(c, True).alias("_fill_" + c) for c in modes])
-    filled = set(means) | set(modes)
-    joined = df.join(stats, group_by, "left")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col("_fill_" + c)).alias(c) if c in filled else F.col(c)
-          for c in df.columns])
+from staylytics.functions.sqltext import ident, text
 
 
-def fill_means(df: DataFrame, columns: list[str], group_by: list[str]) -> DataFrame:
-    """Replace nulls of each numeric column by its mean over the row's group.
+def fill_by_group(df: DataFrame, group_by: list[str], means: list[str] = (),
+                  modes: list[str] = (), constants: dict[str, str] | None = None) -> DataFrame:
+    """Replace nulls: ``means`` by the group mean, ``modes`` by the group's most
+    frequent value (ties to the smallest), ``constants`` by fixed text.
 
     A column that is null on every row of a group stays null there.
     """
-    if not columns:
-        return df
-    stats = df.groupBy(*group_by).agg(*[F.avg(c).alias("_fill_" + c) for c in columns])
-    joined = df.join(stats, group_by, "left")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col("_fill_" + c)).alias(c) if c in columns else F.col(c)
-          for c in df.columns])
+    means, modes, constants = list(means), list(modes), dict(constants or {})
+    if means or modes:
+        stats = df.groupBy(*group_by).agg(
+            *[F.expr(f"avg({ident(c)})").alias(f"_mean_{i}") for i, c in enumerate(means)],
+            *[F.expr(f"mode({ident(c)}, true)").alias(f"_mode_{i}") for i, c in enumerate(modes)])
+        source = df.join(stats, group_by, "left")
+    else:
+        source = df
+    exprs = []
+    for c in df.columns:
+        if c in means:
+            exprs.append(f"coalesce({ident(c)}, _mean_{means.index(c)}) AS {ident(c)}")
+        elif c in modes:
+            exprs.append(f"coalesce({ident(c)}, _mode_{modes.index(c)}) AS {ident(c)}")
+        elif c in constants:
+            exprs.append(f"coalesce({ident(c)}, {text(constants[c])}) AS {ident(c)}")
+        else:
+            exprs.append(ident(c))
+    return source.selectExpr(*exprs)
+
+
+def fill_means(df: DataFrame, columns: list[str], group_by: list[str]) -> DataFrame:
+    return fill_by_group(df, group_by, means=columns)
 
 
 def fill_modes(df: DataFrame, columns: list[str], group_by: list[str]) -> DataFrame:
-    """Replace nulls by the group's most frequent value; ties go to the smallest value."""
-    if not columns:
-        return df
-    stats = df.groupBy(*group_by).agg(*[F.mode(c, True).alias("_mode_" + c) for c in columns])
-    joined = df.join(stats, group_by, "left")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col("_mode_" + c)).alias(c) if c in columns else F.col(c)
-          for c in df.columns])
+    return fill_by_group(df, group_by, modes=columns)
 
 
 def fill_constants(df: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Replace nulls of the given columns with fixed text."""
-    return df.na.fill(values)
+    return fill_by_group(df, [], constants=values)

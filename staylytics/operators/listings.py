@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.functions.parsing import parse_percent
-from staylytics.operators.imputation import fill_by_group, fill_constants
+from staylytics.functions.parsing import percent_sql
+from staylytics.functions.sqltext import ident
+from staylytics.operators.imputation import fill_by_group
 from staylytics.schemas import CLEAN_COLUMNS, CLEAN_NUMERIC, LISTINGS_COLUMNS
 
 # Text that replaces a missing label in the cleaned table.
@@ -27,20 +28,55 @@ def current_listings(listings: DataFrame, key: tuple[str, ...] = ("city", "id"),
     """One row per (city, id): the scrape with the greatest ``scraped_at``.
 
     Rows sharing an id and scrape time are copies, so ``max_by`` over the whole
-    row is exact.  It is an ordinary hash aggregate: partial aggregation runs
+    row is exact.  It is an ordinary aggregate: partial aggregation runs
     before the shuffle, and no group is ever held as a list.
     """
     cols = [c for c in listings.columns if c not in key]
-    return (listings
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_row"))
-            .select(*key, *[F.col("_row." + c).alias(c) for c in cols])
+    row = "max_by(struct(" + ", ".join(ident(c) for c in cols) + f"), {ident(ts)})"
+    return (listings.groupBy(*key).agg(F.expr(row).alias("_row"))
+            .select(*key, "_row.*")
             .select(*listings.columns))
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def _ratio_sql(num: str, den: str) -> str:
     """num / den, null when the divisor is null or zero."""
-    return F.try_divide(num, F.nullif(den, F.lit(0.0)))
+    return f"try_divide({num}, nullif({den}, 0D))"
+
+
+# Calendar measures come from the rollup (prefixed _r_); the listing's own
+# asking price is not used.  Ratios are formed from unimputed values.
+_DERIVED = {
+    "price": "_r_price",
+    "price_avg": "_r_price_avg",
+    "price_std": "_r_price_std",
+    "revenue": "_r_revenue",
+    "booking_rate": "_r_booking_rate",
+    "host_response_rate": percent_sql("host_response_rate"),
+    "host_acceptance_rate": percent_sql("host_acceptance_rate"),
+    "price_per_person": _ratio_sql("_r_price", "CAST(accommodates AS DOUBLE)"),
+    "accom_per_bed": _ratio_sql("CAST(accommodates AS DOUBLE)", "beds"),
+    "price_surge_percent": f"({_ratio_sql('_r_price_avg', '_r_price')} - 1) * 100",
+    "price_std_percent": f"{_ratio_sql('_r_price_std', '_r_price')} * 100",
+}
+
+
+def shape_listings(current: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Join calendar measures onto current listings and form the 44 columns (before fills)."""
+    roll = rollup.selectExpr("city", "listing_id AS id",
+                             *[f"{c} AS _r_{c}" for c in ROLLUP_MEASURES])
+    joined = current.join(roll, ["city", "id"], "left")
+    exprs = ["city", "id"]
+    for c in CLEAN_COLUMNS[2:]:
+        src = _DERIVED.get(c, ident(c))
+        exprs.append(f"CAST({src} AS DOUBLE) AS {ident(c)}" if c in CLEAN_NUMERIC
+                     else f"{src} AS {ident(c)}")
+    return joined.selectExpr(*exprs)
+
+
+def fill_cleaned(shaped: DataFrame, group_by: str = "city") -> DataFrame:
+    """Per-city fills: numeric means, label modes (ties to the smallest), fixed sentinels."""
+    return fill_by_group(shaped, [group_by], means=CLEAN_NUMERIC, modes=MODE_FILLED,
+                         constants=LABEL_SENTINELS)
 
 
 def clean_listings(listings: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -53,30 +89,4 @@ def clean_listings(listings: DataFrame, rollup: DataFrame) -> DataFrame:
     needed = ["city", "id", "scraped_at"] + [
         c for c in CLEAN_COLUMNS[2:] if c in LISTINGS_COLUMNS and c != "price"]
     current = current_listings(listings.select(*needed))
-    roll = rollup.select(F.col("city"), F.col("listing_id").alias("id"),
-                         *[F.col(c).alias("_r_" + c) for c in ROLLUP_MEASURES])
-    joined = current.join(roll, ["city", "id"], "left")
-
-    price = F.col("_r_price")
-    derived = {
-        "price": price,
-        "price_avg": F.col("_r_price_avg"),
-        "price_std": F.col("_r_price_std"),
-        "revenue": F.col("_r_revenue"),
-        "booking_rate": F.col("_r_booking_rate"),
-        "host_response_rate": parse_percent("host_response_rate"),
-        "host_acceptance_rate": parse_percent("host_acceptance_rate"),
-        "price_per_person": _ratio(price, F.col("accommodates").cast("double")),
-        "accom_per_bed": _ratio(F.col("accommodates").cast("double"), F.col("beds")),
-        "price_surge_percent": (_ratio(F.col("_r_price_avg"), price) - 1) * 100,
-        "price_std_percent": _ratio(F.col("_r_price_std"), price) * 100,
-    }
-    shaped = joined.select(
-        "city", "id",
-        *[(derived[c] if c in derived else F.col(c)).cast("double").alias(c) if c in CLEAN_NUMERIC
-          else (derived[c] if c in derived else F.col(c)).alias(c)
-          for c in CLEAN_COLUMNS[2:]])
-
-    filled = fill_by_group(shaped, ["city"], means=CLEAN_NUMERIC, modes=MODE_FILLED)
-    filled = fill_constants(filled, LABEL_SENTINELS)
-    return filled.select(*CLEAN_COLUMNS)
+    return fill_cleaned(shape_listings(current, rollup))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylytics.functions.sqltext import ident, inline_structs, text
+
 
 def top_k(df: DataFrame, group_by: list[str], order: list[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
@@ -59,9 +61,9 @@ def long_value_counts(df: DataFrame, group_by: list[str], columns: list[str],
     counted by a single aggregate, so the table is scanned once whatever the
     number of columns.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in columns])
-    long = df.select(*group_by, F.inline(pairs))
+    pairs = inline_structs([[(text(c), "column_name"), (f"CAST({ident(c)} AS STRING)", "value")]
+                            for c in columns])
+    long = df.select(*group_by, F.expr(pairs))
     if not keep_null:
         long = long.where(F.col("value").isNotNull())
     return long.groupBy(*group_by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Skip recording the Python call site of every Column call (error context
+    # only); it makes building wide plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
