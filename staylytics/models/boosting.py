@@ -1,0 +1,156 @@
+"""Gradient-boosted regression trees on binned features, for per-city models.
+
+Each market's model is trained inside one task of a grouped ``applyInPandas``
+(the rows of one city's model table).  Trees grow level by level on
+quantile-binned features; a level is one ``bincount`` of gradient sums per
+(node, feature, bin), so a tree costs a few array passes over the rows.
+Predictions after every round are kept, so a 100-round fit also scores the
+same model stopped at 50 rounds.
+
+A fitted ensemble is plain arrays (split feature, threshold, children, leaf
+values per node) that are saved as a table and reloaded for scoring.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+MAX_BINS = 64
+
+
+def bin_edges(x: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Per feature: candidate thresholds (midpoints between distinct quantiles)."""
+    edges = []
+    for j in range(x.shape[1]):
+        values = np.unique(x[:, j])
+        if len(values) > max_bins:
+            values = np.unique(np.quantile(x[:, j], np.linspace(0, 1, max_bins + 1)))
+        edges.append((values[:-1] + values[1:]) / 2 if len(values) > 1 else np.array([]))
+    return edges
+
+
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.searchsorted(e, x[:, j], side="right") for j, e in enumerate(edges)])
+
+
+def fit_tree(xb: np.ndarray, grad: np.ndarray, edges: list[np.ndarray], max_depth: int,
+             min_leaf: int = 1) -> dict:
+    """Least-squares regression tree on binned features; returns node arrays.
+
+    Grown level by level: for all frontier nodes at once, per feature, the
+    gradient sums per (node, bin) come from one ``bincount``, the best split
+    per node from an argmax, and rows move to their children by indexing.
+    """
+    n, d = xb.shape
+    feature = [-1]
+    threshold = [0.0]
+    left = [-1]
+    right = [-1]
+    value = [float(grad.mean()) if n else 0.0]
+    node_of_row = np.zeros(n, dtype=np.int64)
+    frontier = np.array([0])
+    active = np.ones(n, dtype=bool)
+    for _depth in range(max_depth):
+        k = len(frontier)
+        if k == 0 or not active.any():
+            break
+        slot_of_node = {int(node): i for i, node in enumerate(frontier)}
+        rows = np.nonzero(active)[0]
+        s = np.array([slot_of_node[int(v)] for v in node_of_row[rows]]) if len(rows) < 64 else \
+            np.searchsorted(frontier, node_of_row[rows])
+        best_gain = np.full(k, 1e-12)
+        best_feat = np.full(k, -1)
+        best_bin = np.zeros(k, dtype=np.int64)
+        for j in range(d):
+            nb = len(edges[j]) + 1
+            if nb < 2:
+                continue
+            key = s * nb + xb[rows, j]
+            g_sum = np.bincount(key, weights=grad[rows], minlength=k * nb).reshape(k, nb)
+            cnt = np.bincount(key, minlength=k * nb).reshape(k, nb)
+            g_left = np.cumsum(g_sum, axis=1)[:, :-1]
+            c_left = np.cumsum(cnt, axis=1)[:, :-1]
+            g_tot = g_sum.sum(axis=1, keepdims=True)
+            c_tot = cnt.sum(axis=1, keepdims=True)
+            c_right = c_tot - c_left
+            ok = (c_left >= min_leaf) & (c_right >= min_leaf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(ok, g_left ** 2 / c_left + (g_tot - g_left) ** 2 / c_right
+                                - g_tot ** 2 / np.maximum(c_tot, 1), -np.inf)
+            b = np.argmax(gain, axis=1)
+            g = gain[np.arange(k), b]
+            better = g > best_gain
+            best_gain[better] = g[better]
+            best_feat[better] = j
+            best_bin[better] = b[better]
+        split = best_feat >= 0
+        if not split.any():
+            break
+        first_child = len(value)
+        child_rank = np.cumsum(split) - 1
+        left_id = np.where(split, first_child + 2 * child_rank, -1)
+        right_id = np.where(split, first_child + 2 * child_rank + 1, -1)
+        for i in np.nonzero(split)[0]:
+            node = int(frontier[i])
+            feature[node] = int(best_feat[i])
+            threshold[node] = float(edges[best_feat[i]][best_bin[i]])
+            left[node], right[node] = int(left_id[i]), int(right_id[i])
+        n_new = 2 * int(split.sum())
+        feature += [-1] * n_new
+        threshold += [0.0] * n_new
+        left += [-1] * n_new
+        right += [-1] * n_new
+        row_split = split[s]
+        moving = rows[row_split]
+        ms = s[row_split]
+        go_left = xb[moving, best_feat[ms]] <= best_bin[ms]
+        new_nodes = np.where(go_left, left_id[ms], right_id[ms])
+        node_of_row[moving] = new_nodes
+        active[rows[~row_split]] = False
+        sums = np.bincount(new_nodes - first_child, weights=grad[moving], minlength=n_new)
+        counts = np.bincount(new_nodes - first_child, minlength=n_new)
+        value += list(np.where(counts > 0, sums / np.maximum(counts, 1), 0.0))
+        frontier = np.arange(first_child, first_child + n_new)
+    return {"feature": np.array(feature), "threshold": np.array(threshold),
+            "left": np.array(left), "right": np.array(right), "value": np.array(value)}
+
+
+def predict_tree(tree: dict, x: np.ndarray) -> np.ndarray:
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(64):
+        f = tree["feature"][node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        idx = np.nonzero(internal)[0]
+        goes_left = x[idx, f[idx]] < tree["threshold"][node[idx]]
+        node[idx] = np.where(goes_left, tree["left"][node[idx]], tree["right"][node[idx]])
+    return tree["value"][node]
+
+
+def fit_boosting(x: np.ndarray, y: np.ndarray, max_depth: int, rounds: int, rate: float,
+                 eval_x: np.ndarray | None = None) -> tuple[float, list[dict], np.ndarray | None]:
+    """Squared-loss boosting; returns base score, trees and staged eval predictions (rounds, n_eval)."""
+    edges = bin_edges(x)
+    xb = binned(x, edges)
+    base = float(y.mean())
+    pred = np.full(len(y), base)
+    trees = []
+    staged = None if eval_x is None else np.empty((rounds, len(eval_x)))
+    eval_pred = None if eval_x is None else np.full(len(eval_x), base)
+    for r in range(rounds):
+        tree = fit_tree(xb, y - pred, edges, max_depth)
+        tree["value"] = tree["value"] * rate
+        pred = pred + predict_tree(tree, x)
+        trees.append(tree)
+        if eval_x is not None:
+            eval_pred = eval_pred + predict_tree(tree, eval_x)
+            staged[r] = eval_pred
+    return base, trees, staged
+
+
+def predict_boosting(base: float, trees: list[dict], x: np.ndarray) -> np.ndarray:
+    out = np.full(len(x), base)
+    for tree in trees:
+        out = out + predict_tree(tree, x)
+    return out

@@ -1,0 +1,130 @@
+"""Per-market training of the production model: boosted trees tuned by cross-validation.
+
+``train_market`` runs inside one task per city (grouped ``applyInPandas``)
+on that city's model rows and returns, per target, the chosen parameters,
+held-out metrics and the fitted scaler and trees as arrays.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from staylytics.models.boosting import fit_boosting, predict_boosting
+
+# Search grid: learning rates in tie-break order, depths, rounds.
+LEARNING_RATES = [0.01, 0.3, 0.05, 0.5, 0.7]
+DEPTHS = [2, 3, 4, 5, 6]
+ROUNDS = [50, 100]
+
+TREE_TYPE = ("array<struct<feature: array<int>, threshold: array<double>, left: array<int>, "
+             "right: array<int>, value: array<double>>>")
+TRAINED_SCHEMA = ("city string, target string, max_depth int, n_rounds int, learning_rate double, "
+                  "n_train long, n_test long, mae double, rmse double, r2 double, base double, "
+                  f"scaler_mean array<double>, scaler_sd array<double>, trees {TREE_TYPE}")
+
+
+def r2_score(y: np.ndarray, p: np.ndarray) -> float | None:
+    if len(y) == 0:
+        return None
+    sst = float(((y - y.mean()) ** 2).sum())
+    return None if sst == 0 else 1.0 - float(((y - p) ** 2).sum()) / sst
+
+
+def _scaler(x: np.ndarray):
+    mean = x.mean(axis=0)
+    sd = x.std(axis=0)
+    sd[sd == 0] = 1.0
+    return mean, sd
+
+
+def candidates() -> list[tuple[float, int, int]]:
+    """(rate, depth, rounds) in tie-break order: rate order, smaller depth, fewer rounds."""
+    return [(r, d, n) for r in LEARNING_RATES for d in DEPTHS for n in ROUNDS]
+
+
+CV_SCHEMA = "city string, target string, cand int, fold int, r2 double"
+
+
+def cross_validate_fold(features: list[str], targets: list[str]):
+    """Held-out R^2 of every candidate for one (city, fold): fit on the other training folds."""
+    cands = candidates()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        city, k = pdf["city"].iloc[0], int(pdf["cv_fold"].iloc[0])
+        fit, held = pdf[pdf["fold"] != k], pdf[pdf["fold"] == k]
+        out = []
+        if len(fit) >= 2 and len(held) > 0:
+            m, s = _scaler(fit[features].to_numpy(float))
+            xf = (fit[features].to_numpy(float) - m) / s
+            xh = (held[features].to_numpy(float) - m) / s
+            for target in targets:
+                yh = held[target].to_numpy(float)
+                for rate in LEARNING_RATES:
+                    for depth in DEPTHS:
+                        _, _, staged = fit_boosting(xf, fit[target].to_numpy(float), depth, max(ROUNDS),
+                                                    rate, xh)
+                        for rounds in ROUNDS:
+                            out.append((city, target, cands.index((rate, depth, rounds)), k,
+                                        r2_score(yh, staged[rounds - 1])))
+        return pd.DataFrame(out, columns=["city", "target", "cand", "fold", "r2"])
+    return run
+
+
+def refit_market(features: list[str], targets: list[str]):
+    """Refit each target's chosen candidate on all training rows; evaluate on test rows."""
+    cands = candidates()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        city = pdf["city"].iloc[0]
+        train = pdf[pdf["in_train"]]
+        test = pdf[~pdf["in_train"]]
+        out = []
+        for t, target in enumerate(targets):
+            best = pdf[f"best_{t}"].iloc[0]
+            if pd.isna(best) or len(train) < 2:
+                continue
+            rate, depth, rounds = cands[int(best)]
+            m, s = _scaler(train[features].to_numpy(float))
+            base, trees, _ = fit_boosting((train[features].to_numpy(float) - m) / s,
+                                          train[target].to_numpy(float), depth, rounds, rate)
+            yt = test[target].to_numpy(float)
+            pt = predict_boosting(base, trees, (test[features].to_numpy(float) - m) / s) if len(test) else yt
+            err = yt - pt
+            out.append({
+                "city": city, "target": target, "max_depth": depth, "n_rounds": rounds,
+                "learning_rate": rate, "n_train": len(train), "n_test": len(test),
+                "mae": float(np.abs(err).mean()) if len(test) else None,
+                "rmse": float(np.sqrt((err ** 2).mean())) if len(test) else None,
+                "r2": r2_score(yt, pt), "base": base,
+                "scaler_mean": m.tolist(), "scaler_sd": s.tolist(),
+                "trees": [{k: v.tolist() for k, v in tr.items()} for tr in trees],
+            })
+        return pd.DataFrame(out, columns=["city", "target", "max_depth", "n_rounds", "learning_rate",
+                                          "n_train", "n_test", "mae", "rmse", "r2", "base",
+                                          "scaler_mean", "scaler_sd", "trees"])
+    return run
+
+
+def predict_market(features: list[str]):
+    """Score rows of one (city, target) model: scaler, then the tree ensemble."""
+    def run(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=["scenario_id", "target", "prediction"])
+        if model.empty:
+            return pd.DataFrame({"scenario_id": rows["scenario_id"], "target": None, "prediction": None})
+        out = []
+        for _, mdl in model.iterrows():
+            m = np.asarray(mdl["scaler_mean"], float)
+            s = np.asarray(mdl["scaler_sd"], float)
+            trees = [{k: np.asarray(t[k]) for k in ("feature", "threshold", "left", "right", "value")}
+                     for t in mdl["trees"]]
+            x = rows[features].to_numpy(float)
+            ok = ~np.isnan(x).any(axis=1)
+            pred = np.full(len(rows), np.nan)
+            if ok.any():
+                pred[ok] = predict_boosting(float(mdl["base"]), trees, (x[ok] - m) / s)
+            out.append(pd.DataFrame({"scenario_id": rows["scenario_id"].to_numpy(),
+                                     "target": mdl["target"], "prediction": pred}))
+        return pd.concat(out, ignore_index=True)
+    return run
