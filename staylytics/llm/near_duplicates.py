@@ -24,7 +24,7 @@ from staylytics.llm.storage import materialise
 WIDTH = 5
 BINS, ROWS_PER_BAND = 128, 4
 #: Members of a bucket that are compared with all others in one turn.
-CENTRES_PER_TURN = 16
+CENTRES_PER_TURN = 100
 #: Members that one task compares with a centre.
 GROUP_ROWS = 500
 
@@ -103,6 +103,18 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_confirm, "a long, b long"))
 
 
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links, found on the graph whose nodes are the old components."""
+    ends = links
+    for end in ("a", "b"):
+        named = components.selectExpr(f"node AS {end}", f"component AS {end}_component")
+        ends = ends.join(named, end, "left").withColumn(end, F.coalesce(f"{end}_component", end)).drop(f"{end}_component")
+    merged = materialise(connected_components(ends.select("a", "b")), "merged")
+    known = components.join(merged.selectExpr("node AS component", "component AS whole"), "component", "left") \
+        .selectExpr("node", "coalesce(whole, component) AS component")
+    return known.unionByName(merged.join(components.select("node"), "node", "left_anti"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets overlap by three quarters or more.
 
@@ -146,13 +158,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                               .where(F.col("place") <= most).selectExpr("bucket", "doc_id AS centre", "component AS side", "n AS m"), "centres")
         if centres.isEmpty():
             break
-        pairs = (centres.join(todo, "bucket").where("component <> side").where(fits).select("centre", "doc_id").distinct())
+        # Two centres of one bucket meet twice; one comparison is enough.
+        pairs = (centres.join(todo, "bucket").where("component <> side").where(fits).select("centre", "doc_id")
+                 .dropDuplicates().groupBy(F.least("centre", "doc_id"), F.greatest("centre", "doc_id"))
+                 .agg(F.min("centre").alias("centre"), F.sum(F.col("centre") + F.col("doc_id")).alias("total"), F.count("*").alias("times"))
+                 .selectExpr("centre", "total div times - centre AS doc_id"))
         more = materialise(_links(pairs, texts), "links")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            components = materialise(connected_components(links), "components")
+            components = materialise(_merge(components, more), "components")
         done = done.unionByName(centres.selectExpr("bucket", "centre AS doc_id"))
-        most *= 2
+        most *= 8
 
     named = classes.select("key1", "key2", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left") \
         .selectExpr("key1", "key2", "coalesce(component, rep) AS component_id")
