@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staylytics.llm import (chat, decontamination, licences, mixing, near_duplicates, personal_data, quality, toxicity,
-                            url_rules)
+from staylytics.llm import (chat, decontamination, licences, mixing, near_duplicates, personal_data, quality, repeated_text,
+                            toxicity, url_rules)
 
 #: Shares of the training tokens that each language should get.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -87,3 +87,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page by its URL; pages labelled toxic or of low quality are the unwanted ones."""
     labelled = _table(spark, folder, "labels").selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS blocked")
     return url_rules.judge_urls(_table(spark, folder, "pages"), labelled, URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeated_text.remove_repeats(_table(spark, folder, "documents"))
