@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 WIDTH = 13
 #: Characters of patterns in one automaton: about 60 bytes of memory each.
 AUTOMATON_CHARS = 4_000_000
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# The same words in the original text, before letters are lower-cased.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # ASCII letters, lower-cased, and digits; everything else in ASCII separates words.
 _NORMAL = bytes(c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _built: dict[int, list] = {}
