@@ -5,8 +5,8 @@ shingles into bins and keeps the least of each; empty bins borrow from full
 ones (optimal densification).  Bands of bins name buckets.  In a bucket every
 document is compared with the smallest one only, so candidate pairs grow with
 the documents, not with their square; what such stars leave apart is compared
-centre by centre until nothing in a bucket is undecided.  Every link is
-confirmed on the full sets.
+by signature until nothing in a bucket is undecided.  Every link is confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from staylytics.llm.storage import materialise
 WIDTH = 5
 BINS, ROWS_PER_BAND = 128, 4
 #: Members of a bucket that are compared with all others in one turn.
-CENTRES_PER_TURN = 100
-#: Members that one task compares with a centre.
-GROUP_ROWS = 500
+CENTRES_PER_TURN = 1_000
+#: Members whose texts, and whose signatures, one task compares with a centre.
+GROUP_ROWS, BUCKET_ROWS = 500, 5_000
 
 
 def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -64,10 +64,44 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = blocks.mix(bands * np.uint64(0x9E3779B97F4A7C15) + bins[:, i::ROWS_PER_BAND])
             keys = [np.concatenate([[0], np.cumsum(blocks.mix(values + np.uint64(seed)))]).astype(np.uint64) for seed in (1, 2)]
             keys = [(k[first[1:]] - k[first[:-1]]).view(np.int64) for k in keys]
+            digits = (blocks.mix(bins) >> np.uint64(56)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(keys[0]), pa.array(keys[1]),
+                 pa.array([d.tobytes() for d in digits], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "n_shingles", "key1", "key2", "bands"])
+                ["doc_id", "n_shingles", "key1", "key2", "signature", "bands"])
+
+
+def _least_matches(n: np.ndarray) -> np.ndarray:
+    """Equal bins that a pair alike enough has but for a chance of a few in a million, by set size."""
+    filled = BINS * (1 - np.exp(-n / BINS))
+    return BINS * (0.75 - 4.5 * np.sqrt(0.1875 / np.maximum(filled, 1)))
+
+
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a bucket's centres, which come first, and its members whose signatures could be alike enough."""
+    group, centres = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "part", "place")])
+        ids, sides, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n"))
+        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
+        cuts = np.concatenate([[0], np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1, [len(ids)]]) if len(ids) else []
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            bucket, part, place = keys[:, start]
+            if group != (bucket, part):
+                group, centres = (bucket, part), []
+            if place == 0:
+                centres += zip(ids[start:stop], sides[start:stop], n[start:stop], marks[start:stop].copy())
+                continue
+            least = _least_matches(n[start:stop])
+            for centre, side, size, mark in centres:
+                alike = ((marks[start:stop] == mark).sum(axis=1) >= least) & (sides[start:stop] != side)
+                alike &= 4 * np.minimum(size, n[start:stop]) >= 3 * np.maximum(size, n[start:stop])
+                found = ids[start:stop][alike]
+                a.append(np.minimum(found, centre))
+                b.append(np.maximum(found, centre))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["centre", "doc_id"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +159,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = materialise(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"), "sketch")
+        _sketch, "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bands array<long>"), "sketch")
     # Documents with equal sets are one from here on.
     classes = sketch.where("n_shingles > 0").groupBy("key1", "key2").agg(
-        F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"), F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("signature", "doc_id").alias("signature"),
+        F.first("n_shingles").alias("n"))
     classes = classes.where("rep IS NOT NULL")
     rows = classes.selectExpr("rep AS doc_id", "n", "explode(bands) AS bucket")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre")).where("size > 1")
@@ -142,9 +177,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .join(sizes, "centre").where(fits).select("centre", "doc_id"))
     links = materialise(_links(pairs, texts), "links")
     components = materialise(connected_components(links), "components")
+    marks = materialise(classes.selectExpr("rep AS doc_id", "signature").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "marks")
     # A member is done in a bucket once it has been compared with all others there.
     done = buckets.where("doc_id = centre").select("bucket", "doc_id")
-    most = CENTRES_PER_TURN
     while True:
         members = buckets.select("bucket", "doc_id", "n").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
             .withColumn("component", F.coalesce("component", "doc_id"))
@@ -155,19 +190,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         todo = members.join(done, ["bucket", "doc_id"], "left_anti")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("component", "doc_id"))
         centres = materialise(todo.join(main, "bucket").where("component <> main").withColumn("place", place)
-                              .where(F.col("place") <= most).selectExpr("bucket", "doc_id AS centre", "component AS side", "n AS m"), "centres")
+                              .where(F.col("place") <= CENTRES_PER_TURN).selectExpr("bucket", "doc_id AS centre", "component AS side", "n AS m"), "centres")
         if centres.isEmpty():
             break
-        # Two centres of one bucket meet twice; one comparison is enough.
-        pairs = (centres.join(todo, "bucket").where("component <> side").where(fits).select("centre", "doc_id")
-                 .dropDuplicates().groupBy(F.least("centre", "doc_id"), F.greatest("centre", "doc_id"))
-                 .agg(F.min("centre").alias("centre"), F.sum(F.col("centre") + F.col("doc_id")).alias("total"), F.count("*").alias("times"))
-                 .selectExpr("centre", "total div times - centre AS doc_id"))
+        # Centres reach every part of their bucket once; members are not multiplied.
+        parts = todo.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts")).join(
+            centres.select("bucket").distinct(), "bucket")
+        rows = (todo.join(parts, "bucket").withColumn("part", F.expr("cast(pmod(hash(doc_id), parts) AS int)")).withColumn("place", F.lit(1))
+                .select("bucket", "part", "place", "doc_id", "component", "n"))
+        rows = rows.unionByName(centres.join(parts, "bucket").selectExpr(
+            "bucket", "explode(sequence(0, parts - 1)) AS part", "0 AS place", "centre AS doc_id", "side AS component", "m AS n"))
+        pairs = materialise((rows.join(marks, "doc_id").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "place")
+                             .mapInArrow(_sift, "centre long, doc_id long").distinct()), "pairs")
         more = materialise(_links(pairs, texts), "links")
         if not more.isEmpty():
             components = materialise(_merge(components, more), "components")
         done = done.unionByName(centres.selectExpr("bucket", "centre AS doc_id"))
-        most *= 8
 
     named = classes.select("key1", "key2", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left") \
         .selectExpr("key1", "key2", "coalesce(component, rep) AS component_id")
