@@ -23,10 +23,10 @@ from staylytics.llm.storage import materialise
 
 WIDTH = 5
 BINS, ROWS_PER_BAND = 128, 4
-#: Members of a bucket that are compared with all others in one turn.
+#: Members of a group of buckets that are compared with all others in one turn.
 CENTRES_PER_TURN = 1_000
 #: Members whose texts, and whose signatures, one task compares with a centre.
-GROUP_ROWS, BUCKET_ROWS = 500, 5_000
+GROUP_ROWS, GROUP_MEMBERS = 500, 5_000
 
 
 def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -79,18 +79,18 @@ def _least_matches(n: np.ndarray) -> np.ndarray:
 
 
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket's centres, which come first, and its members whose signatures could be alike enough."""
+    """Pairs of a group's centres, which come first, and its members whose signatures could be alike enough."""
     group, centres = None, []
     for batch in batches:
-        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "part", "place")])
+        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("main", "part", "place")])
         ids, sides, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n"))
         marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
         cuts = np.concatenate([[0], np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1, [len(ids)]]) if len(ids) else []
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for start, stop in zip(cuts[:-1], cuts[1:]):
-            bucket, part, place = keys[:, start]
-            if group != (bucket, part):
-                group, centres = (bucket, part), []
+            main, part, place = keys[:, start]
+            if group != (main, part):
+                group, centres = (main, part), []
             if place == 0:
                 centres += zip(ids[start:stop], sides[start:stop], n[start:stop], marks[start:stop].copy())
                 continue
@@ -177,35 +177,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .join(sizes, "centre").where(fits).select("centre", "doc_id"))
     links = materialise(_links(pairs, texts), "links")
     components = materialise(connected_components(links), "components")
-    marks = materialise(classes.selectExpr("rep AS doc_id", "signature").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "marks")
+    marks = materialise(classes.selectExpr("rep AS doc_id", "n", "signature").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "marks")
     # A member is done in a bucket once it has been compared with all others there.
     done = buckets.where("doc_id = centre").select("bucket", "doc_id")
     while True:
-        members = buckets.select("bucket", "doc_id", "n").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        members = buckets.select("bucket", "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
             .withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        members = members.join(mixed.select("bucket"), "bucket")
-        main = (members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-                .groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main")))
-        todo = members.join(done, ["bucket", "doc_id"], "left_anti")
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("component", "doc_id"))
-        centres = materialise(todo.join(main, "bucket").where("component <> main").withColumn("place", place)
-                              .where(F.col("place") <= CENTRES_PER_TURN).selectExpr("bucket", "doc_id AS centre", "component AS side", "n AS m"), "centres")
-        if centres.isEmpty():
+        main = (members.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("sides")).where("sides > 1"))
+        # Only members outside a bucket's largest component have anything to find.
+        sides = materialise(members.alias("m").join(main.alias("b"), F.expr("m.bucket = b.bucket AND component <> main"))
+                            .select("m.bucket", "main", "doc_id", "component").join(done, ["bucket", "doc_id"], "left_anti"), "sides")
+        if sides.isEmpty():
             break
-        # Centres reach every part of their bucket once; members are not multiplied.
-        parts = todo.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts")).join(
-            centres.select("bucket").distinct(), "bucket")
-        rows = (todo.join(parts, "bucket").withColumn("part", F.expr("cast(pmod(hash(doc_id), parts) AS int)")).withColumn("place", F.lit(1))
-                .select("bucket", "part", "place", "doc_id", "component", "n"))
-        rows = rows.unionByName(centres.join(parts, "bucket").selectExpr(
-            "bucket", "explode(sequence(0, parts - 1)) AS part", "0 AS place", "centre AS doc_id", "side AS component", "m AS n"))
-        pairs = materialise((rows.join(marks, "doc_id").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "place")
-                             .mapInArrow(_sift, "centre long, doc_id long").distinct()), "pairs")
+        # Buckets around one component hold much the same members; they are searched as one.
+        apart = sides.select("main", "doc_id", "component").distinct()
+        place = F.row_number().over(Window.partitionBy("main").orderBy("component", "doc_id"))
+        centres = materialise(apart.withColumn("place", place).where(F.col("place") <= CENTRES_PER_TURN).drop("place"), "centres")
+        mains = centres.select("main").distinct()
+        within = components.join(mains, F.col("component") == F.col("main")).selectExpr("main", "node AS doc_id", "component")
+        around = within.unionByName(mains.selectExpr("main", "main AS doc_id", "main AS component")).unionByName(
+            apart.join(mains, "main", "left_semi")).distinct()
+        # Centres reach every part of their group once; members are not multiplied.
+        parts = around.groupBy("main").agg(F.ceil(F.count("*") / GROUP_MEMBERS).cast("int").alias("parts"))
+        rows = around.join(parts, "main").selectExpr("main", "cast(pmod(hash(doc_id), parts) AS int) AS part", "1 AS place", "doc_id", "component")
+        rows = rows.unionByName(centres.join(parts, "main").selectExpr(
+            "main", "explode(sequence(0, parts - 1)) AS part", "0 AS place", "doc_id", "component"))
+        pairs = materialise(rows.join(marks, "doc_id").repartition("main", "part").sortWithinPartitions("main", "part", "place")
+                            .mapInArrow(_sift, "centre long, doc_id long").distinct(), "pairs")
         more = materialise(_links(pairs, texts), "links")
         if not more.isEmpty():
             components = materialise(_merge(components, more), "components")
-        done = done.unionByName(centres.selectExpr("bucket", "centre AS doc_id"))
+        done = done.unionByName(materialise(sides.join(centres, ["main", "doc_id"], "left_semi").select("bucket", "doc_id"), "done"))
 
     named = classes.select("key1", "key2", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left") \
         .selectExpr("key1", "key2", "coalesce(component, rep) AS component_id")
