@@ -62,10 +62,10 @@ def split_folds(rows: DataFrame, seed: str = SPLIT_SEED) -> DataFrame:
 
 def fit_scaler(rows: DataFrame, features: list[str] = MODEL_FEATURES,
                group_by: tuple[str, ...] = ("city",)) -> DataFrame:
-    """Per group: mean and population deviation of each feature (a zero deviation becomes 1)."""
+    """Per group: mean and population deviation of each feature (1 for a constant feature)."""
     return rows.groupBy(*group_by).agg(
         *[F.avg(c).alias(f"{c}__mean") for c in features],
-        *[F.coalesce(F.nullif(F.stddev_pop(c), F.lit(0.0)), F.lit(1.0)).alias(f"{c}__sd")
+        *[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(1.0).alias(f"{c}__sd")
           for c in features])
 
 
@@ -146,8 +146,9 @@ def apply_top_n_indicators(clean: DataFrame, vocabulary: DataFrame,
 def fit_dummy_levels(clean: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> DataFrame:
     """Per city and column: distinct non-null values sorted by code point, first dropped."""
     values = long_value_counts(clean, ["city"], columns, keep_null=False)
-    ranked = top_k(values, ["city", "column_name"], [F.col("value").asc()], 1 << 30, "_r")
-    return ranked.where(F.col("_r") > 1).select("city", "column_name", F.col("value").alias("level"))
+    dropped = values.groupBy("city", "column_name").agg(F.min("value").alias("_first"))
+    return (values.join(dropped, ["city", "column_name"]).where(F.col("value") > F.col("_first"))
+            .select("city", "column_name", F.col("value").alias("level")))
 
 
 def apply_dummies(clean: DataFrame, levels: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> DataFrame:

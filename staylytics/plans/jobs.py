@@ -1,4 +1,4 @@
-"""End-to-end market jobs: ETL, insights, training, publishing and scoring.
+"""End-to-end market jobs: building the cleaned table, and insights over it.
 
 All outputs live under one store folder (see
 :func:`staylytics.session.workspace_dir`), partitioned by city and written
@@ -10,31 +10,24 @@ checkpoint folder, which also cuts lineage for recovery after lost executors.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylytics.functions.sqltext import ident
-from staylytics.models.training import (CV_SCHEMA, TRAINED_SCHEMA, cross_validate_fold, predict_market,
-                                        refit_market)
 from staylytics.operators import insights as ins
 from staylytics.operators import validation as val
-from staylytics.operators.features import model_rows, with_split
 from staylytics.operators.calendar import latest_nights, rollup_nights
 from staylytics.operators.listings import clean_listings as clean_operator
 from staylytics.plans import inputs
-from staylytics.plans.profile_queries import describe_listings as _describe
-from staylytics.schemas import CLEAN_SCHEMA, MODEL_FEATURES, TARGETS
+from staylytics.schemas import CLEAN_SCHEMA
 from staylytics.session import ensure_checkpoint_dir, workspace_dir
 from staylytics.sources import catalog
-from staylytics.sources.metrics_log import append_metrics, latest_metrics, read_metrics
 
 # Store folders, relative to the store root.
 CLEANED, QUARANTINE_CAL, QUARANTINE_LST = "cleaned", "quarantine_calendar", "quarantine_listings"
-INSIGHTS, STATISTICS, MODELS, METRICS, MANIFEST = "insights", "statistics", "models", "metrics_log", "manifest"
+INSIGHTS, STATISTICS = "insights", "statistics"
 
 
 def store_path(spark: SparkSession, root: str, name: str) -> str:
@@ -42,8 +35,9 @@ def store_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there to the end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
@@ -187,152 +181,26 @@ def insight_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_market_insights(spark: SparkSession, root: str) -> str:
-    """Compute and store insight rows and statistics per city; returns the insights path."""
-    clean = _checkpoint(inputs.clean(spark, root))
+def run_market_insights(spark: SparkSession, root: str, cities: list[str] | None = None) -> DataFrame:
+    """Compute and store insight rows and statistics of the given cities (all by default); returns their insights."""
+    clean = inputs.clean(spark, root)
+    clean = _checkpoint(clean if cities is None else clean.where(F.col("city").isin(cities)))
     tables = insight_tables(clean)
+    # The quartiles are the dear part: store them first and reuse what was stored.
+    done = clean.select("city").distinct()
+    statistics = store_path(spark, root, STATISTICS)
+    _write_by_city(tables["describe_listings"], statistics)
+    stored = spark.read.schema(tables["describe_listings"].schema).parquet(statistics)
+    tables["describe_listings"] = stored.join(done, "city", "left_semi").select(tables["describe_listings"].columns)
     long = None
     for name, df in tables.items():
         part = to_long_insight(name, df, INSIGHT_KEYS[name])
         long = part if long is None else long.unionByName(part)
     path = store_path(spark, root, INSIGHTS)
     _write_by_city(long, path)
-    _write_by_city(tables["describe_listings"], store_path(spark, root, STATISTICS))
-    return path
+    return spark.read.schema(long.schema).parquet(path).join(done, "city", "left_semi")
 
 
 def market_insights(spark: SparkSession, root: str) -> DataFrame:
-    path = run_market_insights(spark, root)
-    return spark.read.parquet(path).select("city", "insight", "label", "measure", "value", "note")
-
-
-# ---------------------------------------------------------------------------
-# Training
-
-
-def run_market_training(spark: SparkSession, root: str) -> DataFrame:
-    """Tune, evaluate and save one boosted-tree model per city and target; log metrics.
-
-    The search runs as one task per (city, fold): each fold's fitting rows
-    are the city's other training folds.  Mean fold R^2 picks the candidate
-    (ties in grid order), and one task per city refits it on all training
-    rows.  The fitted models are written to the store (which also cuts the
-    lineage) before the metrics are logged.
-    """
-    rows = with_split(model_rows(inputs.clean(spark, root)))
-    train = rows.where(F.col("in_train"))
-    per_fold = train.withColumn("cv_fold", F.explode(F.sequence(F.lit(0), F.lit(4))))
-    scores = (per_fold.groupBy("city", "cv_fold")
-              .applyInPandas(cross_validate_fold(MODEL_FEATURES, TARGETS), CV_SCHEMA))
-    mean = scores.groupBy("city", "target", "cand").agg(F.avg("r2").alias("cv_r2"))
-    w = Window.partitionBy("city", "target").orderBy(F.col("cv_r2").desc_nulls_last(), "cand")
-    best = (mean.where(F.col("cv_r2").isNotNull()).withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") == 1).groupBy("city").agg(
-                *[F.max(F.when(F.col("target") == t, F.col("cand"))).alias(f"best_{i}")
-                  for i, t in enumerate(TARGETS)]))
-    trained = (rows.join(best, "city", "left").groupBy("city")
-               .applyInPandas(refit_market(MODEL_FEATURES, TARGETS), TRAINED_SCHEMA))
-    path = store_path(spark, root, MODELS)
-    _write_by_city(trained, path)
-    stored = spark.read.parquet(path)
-    run_id = int(time.time() * 1000)
-    metrics = stored.select(
-        (F.lit(run_id) * 1000 + F.row_number().over(Window.orderBy("city", "target"))).alias("run_id"),
-        "city", "target", "mae", "rmse", "r2", F.localtimestamp().cast("timestamp_ntz").alias("logged_at"))
-    append_metrics(metrics, store_path(spark, root, METRICS))
-    return stored
-
-
-def market_training(spark: SparkSession, root: str) -> DataFrame:
-    """Per city and target: chosen parameters, counts and test metrics of the saved model."""
-    trained = run_market_training(spark, root)
-    return trained.select("city", "target", "max_depth", "n_rounds", "learning_rate", "n_train",
-                          "n_test", "mae", "rmse", "r2")
-
-
-def load_models(spark: SparkSession, root: str) -> DataFrame:
-    path = store_path(spark, root, MODELS)
-    if not _exists(spark, path):
-        run_market_training(spark, root)
-    return spark.read.parquet(path)
-
-
-def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted revenue and booking rate of what-if listings, banded by market quartiles."""
-    scenarios = inputs.raw(spark, root, "scenarios")
-    models = load_models(spark, root)
-    preds = (scenarios.groupBy("city").cogroup(models.groupBy("city"))
-             .applyInPandas(predict_market(MODEL_FEATURES),
-                            "scenario_id long, target string, prediction double"))
-    wide = preds.groupBy("scenario_id").agg(
-        F.max(F.when(F.col("target") == "revenue", F.col("prediction"))).alias("rev"),
-        F.max(F.when(F.col("target") == "booking_rate", F.col("prediction"))).alias("book"))
-    quart = (_describe(spark, root).where(F.col("column_name") == "booking_rate")
-             .select("city", "p25", "p75"))
-    out = scenarios.select("scenario_id", "city").join(wide, "scenario_id", "left").join(quart, "city", "left")
-    b = F.col("book")
-    band = (F.when(b.isNull() | F.isnan(b), F.lit(None).cast("string"))
-            .when(b < F.col("p25"), F.lit("bottom 25%"))
-            .when(b < F.col("p75"), F.lit("top 75%"))
-            .when(F.col("p75").isNotNull(), F.lit("top 25%")))
-    def clean_pred(c):
-        return F.when(~F.isnan(F.col(c)), F.bround(F.col(c), 2))
-    return out.select("scenario_id", "city", clean_pred("rev").alias("predicted_revenue"),
-                      clean_pred("book").alias("predicted_booking_rate"), band.alias("band"))
-
-
-# ---------------------------------------------------------------------------
-# Publishing
-
-
-def run_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Build missing upstream outputs, then write the manifest keyed by city."""
-    if not _exists(spark, store_path(spark, root, CLEANED)):
-        run_market_etl(spark, root)
-    if not _exists(spark, store_path(spark, root, INSIGHTS)):
-        run_market_insights(spark, root)
-    if not _exists(spark, store_path(spark, root, MODELS)):
-        run_market_training(spark, root)
-    cleaned = load_market(spark, root).groupBy("city").agg(F.count(F.lit(1)).alias("listings"))
-    insight_rows = (spark.read.parquet(store_path(spark, root, INSIGHTS))
-                    .groupBy("city").agg(F.count(F.lit(1)).alias("insight_rows")))
-    models = spark.read.parquet(store_path(spark, root, MODELS)).select("city", "target").distinct()
-    metrics = latest_metrics(read_metrics(spark, store_path(spark, root, METRICS)))
-    r2 = metrics.join(models, ["city", "target"], "left_semi").groupBy("city").agg(
-        F.max(F.when(F.col("target") == "revenue", F.col("r2"))).alias("revenue_r2"),
-        F.max(F.when(F.col("target") == "booking_rate", F.col("r2"))).alias("booking_rate_r2"))
-    have = models.groupBy("city").agg(
-        F.max((F.col("target") == "revenue").cast("int")).alias("_rev"),
-        F.max((F.col("target") == "booking_rate").cast("int")).alias("_book"))
-    manifest = (cleaned.join(insight_rows, "city", "left").join(r2, "city", "left").join(have, "city", "left")
-                .select("city", "listings", F.coalesce("insight_rows", F.lit(0)).alias("insight_rows"),
-                        "revenue_r2", "booking_rate_r2",
-                        ((F.col("listings") > 0) & (F.coalesce("insight_rows", F.lit(0)) > 0)
-                         & (F.coalesce("_rev", F.lit(0)) == 1) & (F.coalesce("_book", F.lit(0)) == 1))
-                        .alias("published")))
-    path = store_path(spark, root, MANIFEST)
-    manifest = _checkpoint(manifest)
-    _write_by_city(manifest, path)
-    return spark.read.parquet(path).select("city", "listings", "insight_rows", "revenue_r2",
-                                           "booking_rate_r2", "published")
-
-
-def publish_market(spark: SparkSession, root: str) -> DataFrame:
-    return run_publish(spark, root)
-
-
-def built_markets(spark: SparkSession, root: str) -> DataFrame:
-    """Markets whose manifest row is published."""
-    path = store_path(spark, root, MANIFEST)
-    manifest = spark.read.parquet(path) if _exists(spark, path) else run_publish(spark, root)
-    return manifest.where(F.col("published")).select("city")
-
-
-def open_market(spark: SparkSession, root: str, city: str) -> dict[str, DataFrame]:
-    """Everything the app loads for one published market: table, insights, models, manifest row."""
-    return {
-        "cleaned": load_market(spark, root, city),
-        "insights": spark.read.parquet(store_path(spark, root, INSIGHTS)).where(F.col("city") == city),
-        "models": spark.read.parquet(store_path(spark, root, MODELS)).where(F.col("city") == city),
-        "manifest": spark.read.parquet(store_path(spark, root, MANIFEST)).where(F.col("city") == city),
-    }
+    """Insights and summary statistics of every city, in one long table."""
+    return run_market_insights(spark, root).select("city", "insight", "label", "measure", "value", "note")

@@ -45,6 +45,17 @@ def feature_statistics(spark: SparkSession, root: str) -> DataFrame:
     return prof.describe(inputs.clean(spark, root), MODEL_FEATURES)
 
 
+def scenario_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Low, default and high value of each model feature for the what-if form, as whole numbers.
+
+    Prices start at 10; the high end lies one and a half quartile ranges above the mean.
+    """
+    stats = feature_statistics(spark, root).withColumnRenamed("column_name", "feature")
+    return stats.selectExpr(
+        "city", "feature", "bround(if(feature = 'price' AND min IS NOT NULL, 10D, min), 0) AS low",
+        "bround(p50, 0) AS default", "bround(mean + 1.5D * (p75 - p25), 0) AS high")
+
+
 def calendar_describe(spark: SparkSession, root: str) -> DataFrame:
     return prof.describe(_nights_filled(spark, root), CALENDAR_NUMERIC)
 
@@ -286,7 +297,7 @@ LISTING_HISTOGRAMS_SQL = f"""WITH {_SERIES_CTE},
 bw AS (SELECT *, (mx - mn) / bins AS w FROM b),
 counted AS (
   SELECT v.city, v.series,
-         CASE WHEN bw.mx = bw.mn THEN 1 ELSE least(CAST(floor((v.v - bw.mn) / bw.w) AS INTEGER) + 1, bw.bins) END AS bin,
+         CASE WHEN bw.mx = bw.mn THEN 1 ELSE CAST(len([i FOR i IN range(0, bw.bins) IF bw.mn + i * bw.w <= v.v]) AS INTEGER) END AS bin,
          count(*) AS n
   FROM vals v JOIN bw ON v.city = bw.city AND v.series = bw.series GROUP BY ALL),
 grid AS (SELECT bw.*, CAST(g.bin AS INTEGER) AS bin FROM bw, LATERAL range(1, bw.bins + 1) AS g(bin))

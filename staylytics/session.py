@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="staylytics-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -65,5 +66,5 @@ def workspace_dir(spark: SparkSession, data_root: str) -> str:
     base = spark.conf.get("staylytics.store.dir", None)
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    tag = hashlib.sha1(os.path.abspath(data_root).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(data_root.rstrip('/').encode("utf-8")).hexdigest()[:12]
     return base.rstrip("/") + "/staylytics-store/" + tag
