@@ -5,7 +5,7 @@ shingles into bins and keeps the least of each; empty bins borrow from full
 ones (optimal densification).  Bands of bins name buckets.  In a bucket every
 document is compared with the smallest one only, so candidate pairs grow with
 the documents, not with their square; what such stars leave apart is compared
-by signature until nothing in a bucket is undecided.  Every link is confirmed
+group by group until nothing in a bucket is undecided.  Every link is confirmed
 on the full sets.
 """
 
@@ -64,12 +64,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = blocks.mix(bands * np.uint64(0x9E3779B97F4A7C15) + bins[:, i::ROWS_PER_BAND])
             keys = [np.concatenate([[0], np.cumsum(blocks.mix(values + np.uint64(seed)))]).astype(np.uint64) for seed in (1, 2)]
             keys = [(k[first[1:]] - k[first[:-1]]).view(np.int64) for k in keys]
-            digits = (blocks.mix(bins) >> np.uint64(56)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(keys[0]), pa.array(keys[1]),
-                 pa.array([d.tobytes() for d in digits], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "n_shingles", "key1", "key2", "signature", "bands"])
+                ["doc_id", "n_shingles", "key1", "key2", "bands"])
 
 
 def _least_matches(n: np.ndarray) -> np.ndarray:
@@ -78,30 +76,51 @@ def _least_matches(n: np.ndarray) -> np.ndarray:
     return BINS * (0.75 - 4.5 * np.sqrt(0.1875 / np.maximum(filled, 1)))
 
 
-def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a group's centres, which come first, and its members whose signatures could be alike enough."""
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets share three quarters of their union."""
+    if 4 * min(len(x), len(y)) < 3 * max(len(x), len(y)) or not len(x):
+        return False
+    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    shared = int((x[at] == y).sum())
+    return 100 * shared >= 75 * (len(x) + len(y) - shared)
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from a group's centres, which come first, to its members in other components.
+
+    Signatures rule out most pairs and full sets decide the rest.  One link
+    joins two components, so the next ones between them are not looked for.
+    """
     group, centres = None, []
     for batch in batches:
         keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("main", "part", "place")])
-        ids, sides, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n"))
-        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
-        cuts = np.concatenate([[0], np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1, [len(ids)]]) if len(ids) else []
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            main, part, place = keys[:, start]
-            if group != (main, part):
-                group, centres = (main, part), []
-            if place == 0:
-                centres += zip(ids[start:stop], sides[start:stop], n[start:stop], marks[start:stop].copy())
-                continue
-            least = _least_matches(n[start:stop])
-            for centre, side, size, mark in centres:
-                alike = ((marks[start:stop] == mark).sum(axis=1) >= least) & (sides[start:stop] != side)
-                alike &= 4 * np.minimum(size, n[start:stop]) >= 3 * np.maximum(size, n[start:stop])
-                found = ids[start:stop][alike]
-                a.append(np.minimum(found, centre))
-                b.append(np.maximum(found, centre))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["centre", "doc_id"])
+        ids, sides = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component"))
+        a, b = [], []
+        for row, data, offsets in blocks.text_blocks(batch.column("text")):
+            hashes, _, first_word = blocks.words(data, offsets)
+            values, first = blocks.shingles(hashes, first_word, WIDTH)
+            marks = (blocks.mix(signatures(values, first)) >> np.uint64(56)).astype(np.uint8)
+            sets = [values[i:j] for i, j in zip(first[:-1], first[1:])]
+            least = _least_matches(np.diff(first))
+            own = keys[:, row:row + len(sets)]
+            cuts = np.concatenate([[0], np.flatnonzero((np.diff(own) != 0).any(axis=0)) + 1, [len(sets)]])
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                main, part, place = own[:, start]
+                if group != (main, part):
+                    group, centres = (main, part), []
+                if place == 0:
+                    centres += [(ids[row + i], sides[row + i], sets[i].copy(), marks[i].copy()) for i in range(start, stop)]
+                    continue
+                around = sides[row + start:row + stop]
+                for centre, side, shingles, mark in centres:
+                    near = np.flatnonzero(((marks[start:stop] == mark).sum(axis=1) >= least[start:stop]) & (around != side))
+                    joined = set()
+                    for i in near:
+                        if around[i] not in joined and _alike(shingles, sets[start + i]):
+                            joined.add(around[i])
+                            a.append(centre)
+                            b.append(ids[row + start + i])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +138,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if groups[row + i] != group:
                     group, centre = groups[row + i], own.copy()
                     continue
-                at = np.minimum(np.searchsorted(centre, own), len(centre) - 1)
-                shared = int((centre[at] == own).sum())
-                if 100 * shared >= 75 * (len(own) + len(centre) - shared):
+                if _alike(centre, own):
                     a.append(group[0])
                     b.append(ids[row + i])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -159,11 +176,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = materialise(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bands array<long>"), "sketch")
+        _sketch, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"), "sketch")
     # Documents with equal sets are one from here on.
     classes = sketch.where("n_shingles > 0").groupBy("key1", "key2").agg(
-        F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("signature", "doc_id").alias("signature"),
-        F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"), F.first("n_shingles").alias("n"))
     classes = classes.where("rep IS NOT NULL")
     rows = classes.selectExpr("rep AS doc_id", "n", "explode(bands) AS bucket")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre")).where("size > 1")
@@ -177,7 +193,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .join(sizes, "centre").where(fits).select("centre", "doc_id"))
     links = materialise(_links(pairs, texts), "links")
     components = materialise(connected_components(links), "components")
-    marks = materialise(classes.selectExpr("rep AS doc_id", "n", "signature").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "marks")
     # A member is done in a bucket once it has been compared with all others there.
     done = buckets.where("doc_id = centre").select("bucket", "doc_id")
     while True:
@@ -203,9 +218,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = around.join(parts, "main").selectExpr("main", "cast(pmod(hash(doc_id), parts) AS int) AS part", "1 AS place", "doc_id", "component")
         rows = rows.unionByName(centres.join(parts, "main").selectExpr(
             "main", "explode(sequence(0, parts - 1)) AS part", "0 AS place", "doc_id", "component"))
-        pairs = materialise(rows.join(marks, "doc_id").repartition("main", "part").sortWithinPartitions("main", "part", "place")
-                            .mapInArrow(_sift, "centre long, doc_id long").distinct(), "pairs")
-        more = materialise(_links(pairs, texts), "links")
+        more = materialise(rows.join(texts, "doc_id").select("main", "part", "place", "doc_id", "component", "text")
+                           .repartition("main", "part").sortWithinPartitions("main", "part", "place")
+                           .mapInArrow(_search, "a long, b long"), "links")
         if not more.isEmpty():
             components = materialise(_merge(components, more), "components")
         done = done.unionByName(materialise(sides.join(centres, ["main", "doc_id"], "left_semi").select("bucket", "doc_id"), "done"))
