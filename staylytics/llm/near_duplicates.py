@@ -26,7 +26,7 @@ BINS, ROWS_PER_BAND = 128, 4
 #: Members of a group of buckets that are compared with all others in one turn.
 CENTRES_PER_TURN = 1_000
 #: Members whose texts, and whose signatures, one task compares with a centre.
-GROUP_ROWS, GROUP_MEMBERS = 500, 5_000
+GROUP_ROWS, GROUP_MEMBERS = 500, 1_000
 
 
 def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
