@@ -50,11 +50,15 @@ def keep_latest_versions(parsed: DataFrame, key: list[str], ts: str = "scraped_a
             .dropDuplicates())
 
 
+def newest_nights(parsed: DataFrame) -> DataFrame:
+    """Parsed rows from the latest scrape of each listing night."""
+    nights = keep_latest_versions(parsed, ["city", "listing_id", "date"], cluster_by=["city", "listing_id"])
+    return nights.select(*NIGHT_COLUMNS)
+
+
 def latest_nights(raw_calendar: DataFrame) -> DataFrame:
     """One parsed row per listing night, from the latest scrape of that night."""
-    nights = keep_latest_versions(parse_nights(raw_calendar), ["city", "listing_id", "date"],
-                                  cluster_by=["city", "listing_id"])
-    return nights.select(*NIGHT_COLUMNS)
+    return newest_nights(parse_nights(raw_calendar))
 
 
 def _zero_if_null(c: str) -> Column:
