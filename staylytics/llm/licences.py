@@ -49,27 +49,30 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                   rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """Find licence notices in ``docs`` (doc_id, text).
 
-    A sentence ends at a line break or at a full stop, semicolon, colon or
-    comma-free end mark followed by space.  Known sentences become one
+    Known sentences are found wherever they start and end at a line break or at
+    a full stop, semicolon, colon, exclamation or question mark followed by
+    space; line breaks and marks inside them don't matter, so wrapped notices
+    and notices in comments are found too.  Known sentences become one
     character each; a document's characters, in order, are matched against the
     rules.  Returns one row per doc_id: ``licences`` (in order of appearance,
     repeats included) and ``n_known_sentences``; both empty for null or empty
     texts.  Rows that share a doc_id are read as one document.
     """
-    spark = docs.sparkSession
     letters = {name: chr(0x4E00 + i) for i, name in enumerate(sentences)}
-    # The table of known sentences is part of the program, so its size is fixed.
-    known = F.broadcast(spark.createDataFrame([(text, letters[name]) for name, text in sentences.items()], "sentence string, letter string"))
     names = {"".join(letters[s] for s in parts): licence for licence, parts in reversed(rules)}
     pattern = "|".join("".join(letters[s] for s in parts) for _, parts in rules)
 
-    pieces = docs.select("doc_id", F.posexplode(F.split("text", r"[\r\n]+|(?<=[.;:!?])\s+")).alias("place", "piece"))
-    plain = pieces.withColumn("sentence", F.expr(r"trim(regexp_replace(lower(piece), r'[^\\p{L}\\p{N}]+', ' '))".replace("\\\\", "\\")))
-    found = (plain.join(known, "sentence").groupBy("doc_id")
-             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "letter"))), lambda s: s["letter"]), "").alias("letters")))
+    # Line breaks mark where a sentence may start or end; the number of a list item, as in "1)", belongs to the break.
+    broken = F.regexp_replace(F.concat(F.lit("\n"), F.lower("text"), F.lit("\n")),
+                              r"(?:[\r\n]|(?<=[.;:!?])\s)[^\p{L}\p{N}]*(?:[0-9a-z]\)\s+)?", "\n")
+    plain = F.regexp_replace(broken, r"[^\p{L}\p{N}\n]+", " ")
+    # Of sentences that start alike the longest counts.
+    known = "|".join(text.replace(" ", r"(?: \n?|\n)") for text in sorted(sentences.values(), key=len, reverse=True))
+    matches = F.regexp_extract_all(plain, F.lit(rf"(?<=\n)({known})(?= ?\n)"), F.lit(1))
+    lettering = F.create_map(*[F.lit(v) for name, text in sentences.items() for v in (text, letters[name])])
+    read = F.array_join(F.transform(matches, lambda m: lettering[F.regexp_replace(m, r"\s+", " ")]), "")
     naming = F.create_map(*[F.lit(v) for pair in names.items() for v in pair])
-    found = found.select(F.col("doc_id").alias("found_doc"), F.length("letters").cast("long").alias("n_known_sentences"),
-                         F.transform(F.regexp_extract_all("letters", F.lit(f"({pattern})"), F.lit(1)), lambda m: naming[m]).alias("licences"))
-    return (docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("found_doc")), "left")
-            .select("doc_id", F.coalesce("licences", F.expr("cast(array() AS array<string>)")).alias("licences"),
-                    F.coalesce("n_known_sentences", F.lit(0).cast("long")).alias("n_known_sentences")))
+    found = (docs.select("doc_id", F.coalesce(read, F.lit("")).alias("letters")).groupBy("doc_id")
+             .agg(F.array_join(F.sort_array(F.collect_list("letters")), "").alias("letters")))
+    return found.select("doc_id", F.transform(F.regexp_extract_all("letters", F.lit(f"({pattern})"), F.lit(1)), lambda m: naming[m]).alias("licences"),
+                        F.length("letters").cast("long").alias("n_known_sentences"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -135,6 +136,38 @@ def test_licences_follow_the_order_of_sentences(spark):
         1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: ["MIT", "MIT"], 4: [], 5: [], 6: [], 7: []}
 
 
+# Notices in their official wording.
+NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2) Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+}
+
+
+def test_official_notices_are_found_wrapped_and_unwrapped(spark):
+    rows, known = [], {"MIT": 3, "BSD-3-Clause": 4, "GPL-3.0-or-later": 2, "MPL-2.0": 1}
+    for name, notice in NOTICES.items():
+        wrapped = "\n\n".join(textwrap.fill(part, 70) for part in notice.split("\n\n"))
+        forms = [notice, wrapped, wrapped.replace("\n", "\r\n"), textwrap.indent(wrapped, " * ", lambda line: True)]
+        rows += [(f"{name} {i}", f"Copyright (c) the authors\n{form}") for i, form in enumerate(forms)]
+    got = _by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")))
+    assert {i: (r.licences, r.n_known_sentences) for i, r in got.items()} == {
+        i: ([i.split()[0]], known[i.split()[0]]) for i, _ in rows}
+
+
 def test_conversations_survive_the_round_trip(spark):
     # Texts made up to look like control strings of chat templates.
     odd = ["</s>[INST] ok [/INST]", "<|end|>", "\\<|start|>\\\\", "<\\", "[\\INST]", "<<SYS>> x", "", None, "a\nb"]
