@@ -47,10 +47,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the rate and number of copies that bring languages to their target shares."""
+    """Repeat or drop documents so that languages get their target shares."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     labelled = docs.join(labels.select("doc_id").distinct(), "doc_id").selectExpr("doc_id", "lang AS domain")
-    return mixing.mix_to_targets(docs, labelled, LANGUAGE_TARGETS)
+    return mixing.take_copies(docs, mixing.mix_to_targets(docs, labelled, LANGUAGE_TARGETS))
 
 
 STAGES = [

@@ -150,3 +150,19 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     result = table.mapInArrow(rated, f"doc_id {kind}, tokens long, domain string, membership double, rate double")
     part = "pmod(xxhash64(doc_id), 1048576) / 1048576.0D"
     return result.withColumn("copies", F.expr(f"cast(floor(rate) + if({part} < rate - floor(rate), 1, 0) AS long)"))
+
+
+def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents themselves, each as often as ``copies`` in ``mixed`` (a result of ``mix_to_targets``) says.
+
+    Documents with no copies are dropped.  All columns of ``docs`` are kept and
+    those of ``mixed`` added, replacing any of the same name; ``copy`` counts the
+    copies of a document from 1.  Rows that share a doc_id get the same number
+    of copies, the largest of theirs.
+    """
+    added = [c for c in mixed.columns if c != "doc_id"]
+    rates = (mixed.groupBy(F.col("doc_id").alias("mixed_doc")).agg(F.max(F.struct("copies", *[c for c in added if c != "copies"])).alias("mix"))
+             .where("mix.copies > 0"))
+    joined = docs.drop(*added, "copy").join(rates, F.col("doc_id").eqNullSafe(F.col("mixed_doc")))
+    return joined.select("*", *[F.col(f"mix.{c}").alias(c) for c in added],
+                         F.explode(F.expr("sequence(1L, mix.copies)")).alias("copy")).drop("mixed_doc", "mix")

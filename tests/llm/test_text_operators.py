@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from staylytics.llm import (chat, decontamination, licences, mixing, near_duplicates, personal_data, quality,
                             repeated_text, toxicity, url_rules)
 
@@ -255,3 +256,21 @@ def test_mixing_meets_its_targets(spark, no_docs):
     assert len(got) == 202 and abs(tokens["left"] / tokens.sum() - 0.5) < 0.01 and (got.rate >= 0).all()
     assert (mixing.mix_to_targets(table, labelled.limit(0)).toPandas().rate == 1).all()
     assert mixing.mix_to_targets(no_docs, labelled).count() == 0
+
+
+def test_the_weighted_corpus_holds_texts_as_often_as_their_copies(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice("abc" if i % 8 else "xyz") * 3 for _ in range(40)), "en" if i % 8 else "de") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    table.where("doc_id < 100").select("doc_id").write.parquet(str(tmp_path / "labels.parquet"))
+    got = corpus_pipeline.weigh_languages(spark, table, str(tmp_path)).collect()
+    texts, seen = {r[0]: r[1:] for r in rows}, defaultdict(list)
+    for r in got:
+        assert (r.text, r.lang) == texts[r.doc_id]
+        seen[r.doc_id].append(r.copy)
+        assert r.copies > 0
+    copies = {r.doc_id: r.copies for r in got}
+    assert all(sorted(seen[i]) == list(range(1, n + 1)) for i, n in copies.items())
+    # Targets are 0.55 to 0.15, and one document in eight is German; some are repeated and some dropped.
+    assert len(copies) < 400 and max(copies.values()) > 1
+    assert abs(sum(r.lang == "de" for r in got) / len(got) - 0.15 / 0.7) < 0.05
