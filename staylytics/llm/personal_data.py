@@ -1,16 +1,19 @@
-"""Personal data: fixed patterns, and identifiers learned from the labels before them.
+"""Personal data: fixed patterns, and identifiers learned from the words around them.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.
-They are seeds: labels that stand before them, such as ``contact:``, become
-patterns of their own, scored by how many of the identifiers they introduce
-are known.  Trusted labels make the other identifiers they introduce known in
-turn, which raises further labels, for a few turns.
+They are seeds: the words around them, such as ``contact:`` or ``write to``,
+become patterns of their own, scored by how many of the identifiers beside
+them are known.  Trusted contexts make the other identifiers beside them known
+in turn, which raises further contexts, for a few turns.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -25,8 +28,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# A label ends in a colon, an equals or a number sign; what follows is the identifier.
-_LABELLED = re.compile(r"((?:[^\W\d_]{1,30}[ .]{1,2})?[^\W\d_]{1,30})[ ]?[:=#][ ]?([\w.@%+-]{6,80})")
+# Groups that start with a digit may follow an identifier's first part, as in "(743) 555-3824".
+_NUMBERED = re.compile(r"[0-9][\w.@%+-]*+(?:[ ()]{1,2}[0-9][\w.@%+-]*+)*+")
+_PART = re.compile(r"[\w.@%+-]")
+_BEFORE = re.compile(r"(?<![^\W\d_])(?:([^\W\d_]{1,30})[\s.]{1,2})?([^\W\d_]{1,30})(\W{1,6})\Z")
+_AFTER = re.compile(r"[\"'),]?\s([^\W\d_]{1,30})\s([^\W\d_]{1,30})(?![^\W\d_])")
+_MARK = re.compile(r"[:=#\"']")
+# Two words, what stands between them and the identifier.
+_REACH = 70
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -68,8 +77,49 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
+def _candidates(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of possible identifiers, with four digits at least, that no base span touches."""
+    starts = [a for _, a, _ in base]
+    ends = list(accumulate((b for _, _, b in base), max))
+    free = 0
+    for m in _NUMBERED.finditer(text):
+        start = m.start()
+        while start > free and _PART.match(text[start - 1]):
+            start -= 1
+        if start > free and text[start - 1] == "(" and ")" in m.group():
+            start -= 1
+        free = m.end()
+        end = start + len(text[start:free].rstrip("."))
+        before = bisect_left(starts, end)
+        if end - start >= 6 and len(_digits(text[start:end])) >= 4 and not (before and ends[before - 1] > start):
+            yield start, end
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """Names of the contexts of a span: the words before it and the words after it.
+
+    One word is enough if a mark or a quote ties it to the span; otherwise it takes two.
+    """
+    found = []
+    m = _BEFORE.search(text[max(0, start - _REACH):start])
+    if m:
+        first, last, gap = m.groups()
+        mark = ":" if _MARK.search(gap) else ""
+        if mark:
+            found.append(f"{last.lower()}:")
+        if first:
+            found.append(f"{first.lower()} {last.lower()}{mark}")
+    m = _AFTER.match(text, end)
+    if m:
+        found.append(f"~ {m.group(1).lower()} {m.group(2).lower()}")
+    return found
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans, and every labelled identifier with whether a base span covers it."""
+    """Base spans, and every identifier in each of its contexts with whether it is a base span.
+
+    Identifiers are compared by digest, so their length doesn't matter.
+    """
     for batch in batches:
         spans, uses = [], []
         for cell in batch.column("text"):
@@ -77,25 +127,25 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = base_spans(text)
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in base])
             own = []
-            for m in _LABELLED.finditer(text) if ":" in text or "=" in text or "#" in text else ():
-                value = m.group(2).rstrip(".")
-                start, end = m.start(2), m.start(2) + len(value)
-                known = any(a < end and start < b for _, a, b in base)
-                if known or len(_digits(value)) >= 4:
-                    own.append({"label": " ".join(m.group(1).lower().split()), "value": value, "start": start, "end": end, "known": known})
+            for known, places in ((True, [s[1:] for s in base]), (False, _candidates(text, base))):
+                for start, end in places:
+                    contexts = _contexts(text, start, end)
+                    if contexts:
+                        value = blake2b(text[start:end].encode("utf-8", "replace"), digest_size=16).digest()
+                        own += [{"label": c, "value": value, "start": start, "end": end, "known": known} for c in contexts]
             uses.append(own)
-        use = pa.struct([("label", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("known", pa.bool_())])
+        use = pa.struct([("label", pa.string()), ("value", pa.binary()), ("start", pa.int32()), ("end", pa.int32()), ("known", pa.bool_())])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(uses, pa.list_(use))],
                                          ["doc_id", "base", "uses"])
 
 
 def _learned(found: DataFrame, turns: int, trust: float, support: int) -> DataFrame:
-    """Spans of identifiers that trusted labels introduce: (doc_id, learned)."""
+    """Spans of identifiers in trusted contexts: (doc_id, learned)."""
     uses = materialise(found.where("size(uses) > 0").selectExpr("doc_id", "inline(uses)"), "labelled")
     graph = uses.groupBy("label", "value").agg(F.max("known").alias("known"))
     labels = None
     for _ in range(turns):
-        # A label is trusted by the share of different values after it that are known.
+        # A context is trusted by the share of different values in it that are known.
         labels = (graph.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("n_known"))
                   .where((F.col("n_known") >= support) & (F.col("n_known") >= trust * F.col("n"))).select("label"))
         values = graph.join(labels, "label").select("value").distinct().withColumn("reached", F.lit(True))
@@ -108,15 +158,15 @@ def find_personal_data(docs: DataFrame, turns: int = 3, trust: float = 0.6, supp
     """Find personal data in every text of ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``base`` (spans of the fixed patterns) and ``learned``
-    (spans found through labels), both arrays of kind, start and end in
+    (spans found through their contexts), both arrays of kind, start and end in
     characters, end exclusive; kind is a place in ``KINDS``.  Null and empty
-    texts have no spans.  A label needs ``support`` different known values,
-    and ``trust`` as the least share of them among all values it introduces.
+    texts have no spans.  A context needs ``support`` different known values,
+    and ``trust`` as the least share of them among all values in it.
     """
     kind = dict(docs.dtypes)["doc_id"]
     span = "array<struct<kind:int,start:int,end:int>>"
     found = materialise(docs.select("doc_id", "text").mapInArrow(
-        _search, f"doc_id {kind}, base {span}, uses array<struct<label:string,value:string,start:int,end:int,known:boolean>>"), "spans")
+        _search, f"doc_id {kind}, base {span}, uses array<struct<label:string,value:binary,start:int,end:int,known:boolean>>"), "spans")
     learned = materialise(_learned(found, turns, trust, support), "learned")
     return found.join(learned, "doc_id", "left").select("doc_id", "base", F.coalesce("learned", F.expr(f"cast(array() AS {span})")).alias("learned"))
 

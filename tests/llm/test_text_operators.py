@@ -205,6 +205,22 @@ def test_labels_of_known_identifiers_reveal_others(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("seed, hidden", [
+    # Identifiers made up for the test.
+    ("phone: +1 (743) 555-10{:02}", "phone: {}"),
+    ("card: 4111 1111 1111 1111, mail: user{}@mail.example.com", "mail: {}"),
+    ('{{"email": "user{}@mail.example.com"}}', '{{"email": "{}"}}'),
+    ("please write to user{}@mail.example.com", "please write to {}"),
+    ("user{}@mail.example.com is mine", "{} is mine"),
+])
+def test_any_context_of_known_identifiers_reveals_others(spark, seed, hidden):
+    values = ["AB-123456", "(743) 555-3824", "K1234" * 30]
+    rows = [(i, seed.format(i)) for i in range(12)] + [(50 + i, hidden.format(v)) for i, v in enumerate(values)] + [(90, "order no AB-999999")]
+    masked = _by_id(personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [masked[50 + i].text for i in range(3)] == [hidden.format("[IDENTIFIER]")] * 3
+    assert masked[90].text == "order no AB-999999"
+
+
 def test_contamination_matches_a_search_for_every_window(spark, docs, no_docs, rows):
     benchmark = [(1, " ".join(rows[10][1].split()[4:24]).upper()), (2, "word1!"), (2, "word1!"), (3, None), (4, "..."), (10, "Wort7É wort7é")]
     table = spark.createDataFrame(benchmark, "item_id long, text string")
