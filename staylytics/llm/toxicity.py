@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on ordinary text and one on the
-words peculiar to toxic text.  Every word of a document is a window: it is
-compressed once with each dictionary, and the lengths say which kind of
+words peculiar to toxic text.  Every word of a document is a window, or
+several if it is long: each is compressed once with each dictionary, and the lengths say which kind of
 text it resembles.  How much they speak for toxic text is
 calibrated on labelled documents that the dictionaries have not seen.
 
@@ -13,6 +13,9 @@ matching word saves more than the bytes that describe the match.
 from __future__ import annotations
 
 import math
+import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,16 +25,46 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-# Everything in ASCII but letters and digits separates words.
+# Everything in ASCII but letters and digits separates words, and so do the spaces and punctuation of other scripts.
 _SEPARATORS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
+_WIDE_SEPARATORS = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "ZP" or c in (0x85, 0x200B)]
+# Characters beyond the first plane slow a pattern down for all others, so they have their own.
+_WIDE_SEPARATOR = re.compile(f"[{''.join(c for c in _WIDE_SEPARATORS if c <= '\uffff')}]")
+_RARE_SEPARATOR = re.compile(f"[{''.join(c for c in _WIDE_SEPARATORS if c > '\uffff')}]")
+_RARE = re.compile("[\U00010000-\U0010ffff]")
+_WINDOW = 64
 _GRAM = 5
 _CACHE_WORDS = 1 << 20
 # A wide word start makes it dear to match the middle of another word.
 _START = b"    "
 
 
+def _windows(word: bytes) -> Iterator[bytes]:
+    """Pieces of a long word, cut between characters; each overlaps the one before it by half."""
+    start = 0
+    while True:
+        end = min(start + _WINDOW, len(word))
+        while end < len(word) and word[end] & 0xC0 == 0x80:
+            end -= 1
+        yield word[start:end]
+        if end == len(word):
+            return
+        start = end - _WINDOW // 2
+        while word[start] & 0xC0 == 0x80:
+            start -= 1
+
+
 def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().translate(_SEPARATORS).split()
+    """Words of the text; those of more than ``_WINDOW`` bytes, as in scripts without spaces, as overlapping pieces."""
+    text = text or ""
+    if not text.isascii():
+        text = _WIDE_SEPARATOR.sub(" ", text)
+        if _RARE.search(text):
+            text = _RARE_SEPARATOR.sub(" ", text)
+    words = text.encode("utf-8", "replace").lower().translate(_SEPARATORS).split()
+    if max(map(len, words), default=0) <= _WINDOW:
+        return words
+    return [piece for word in words for piece in _windows(word)]
 
 
 def _widen(piece: bytes) -> bytes:
@@ -113,7 +146,7 @@ class CompressionModel:
                 self._compress = self._compressor(self.ordinary), self._compressor(self.toxic)
             if len(self._lengths) >= _CACHE_WORDS:
                 self._lengths.clear()
-            window = self.frame + _widen(_START + word[:64] + b" ")
+            window = self.frame + _widen(_START + word + b" ")
             found = len(window), len(self._compress[0](window)), len(self._compress[1](window))
             self._lengths[word] = found
         return found

@@ -127,6 +127,26 @@ def test_toxicity_finds_unseen_documents_and_leaves_clean_ones(spark):
     assert toxicity.fit([], []).score("anything") < 0.01
 
 
+def test_toxicity_reads_text_without_ascii_spaces_to_its_end():
+    rng = random.Random(6)
+    # Random characters, and rare ones made up as slurs for the test.
+    plain = [chr(0x4E00 + i) for i in range(300)]
+    slurs = ["\u9f98\u9f97\u9f96\u9f95", "\u9f00\u9f01\u9f02\u9f03"]
+
+    def text(toxic):
+        clean = "".join(rng.choice(plain) for _ in range(200))
+        return clean + "".join(rng.choice(slurs) + rng.choice(plain) for _ in range(20 * toxic)) + clean[:30]
+    model = toxicity.fit([text(True) for _ in range(90)], [text(False) for _ in range(200)])
+    assert sum((model.score(text(i % 2 == 0)) >= 0.7) != (i % 2 == 0) for i in range(80)) <= 4
+
+    words = ["word", "other", "\u00e9t\u00e9"] * 30
+    assert toxicity._words("\u00a0".join(words)) == toxicity._words("\u3002".join(words)) == toxicity._words(" ".join(words))
+    long = "a\u00e9\u4e2d\U0001f600" * 50
+    pieces = [p.decode() for p in toxicity._words(long)]
+    assert max(len(p.encode()) for p in pieces) <= 64 and all(long[i:i + 6] in "\n".join(pieces) for i in range(len(long) - 5))
+    assert long.endswith(pieces[-1])
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     text = licences.SENTENCES
     bsd = ". ".join(text[s].capitalize() for s in ("bsd_terms", "bsd_source", "bsd_binary"))
