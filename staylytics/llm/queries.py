@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staylytics.llm import (chat, decontamination, licences, mixing, near_duplicates, personal_data, quality, repeated_text,
-                            toxicity, url_rules)
+from staylytics.llm import (chat, decontamination, filter_audit, licences, mixing, near_duplicates, personal_data, quality,
+                            repeated_text, repeated_words, toxicity, url_rules)
 
 #: Shares of the training tokens that each language should get.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -92,3 +92,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that stand elsewhere too."""
     return repeated_text.remove_repeats(_table(spark, folder, "documents"))
+
+
+def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 35 words that stand elsewhere too."""
+    return repeated_words.remove_repeated_words(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, for every order they could run in."""
+    judged = filter_audit.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(judged, ["A", "B", "C", "D", "E"])
