@@ -10,6 +10,7 @@ documents replays them from the list of past gradients.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from staylytics.llm import blocks
-from staylytics.llm.storage import materialise
+from staylytics.llm.storage import materialise, unused_name
 
 FEATURES = 1 << 14
 #: Words of evidence that a long text counts for; keeps memberships soft.
 EVIDENCE_WORDS = 8.0
+#: Turns without a notable step towards the targets after which these count as out of reach.
+_IDLE_TURNS = 10
+_LOG = logging.getLogger(__name__)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +96,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None,
-                   turns: int = 100, tolerance: float = 1e-4) -> DataFrame:
+                   tolerance: float = 1e-4) -> DataFrame:
     """Give every document the rate at which it should be repeated or thinned.
 
     ``labelled`` names the domain of some documents (doc_id, domain);
     ``targets`` the wanted share of tokens of each domain (equal shares if
     absent; domains without labelled documents can't be met and are left out).
+    The fit goes on until at most the share ``tolerance`` of all tokens is in
+    the wrong domain, or until it gets no closer; what is left is then logged.
     The total number of tokens is kept.  Returns ``doc_id``, ``tokens``,
     ``domain`` (likeliest), ``membership`` (its probability), ``rate`` and
     ``copies``: the whole number of copies to take, whose mean over documents
@@ -130,11 +136,15 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     start = expected(steps)
     goal = share * start.sum()
     scale = np.maximum(start, 1e-9 * max(1.0, start.sum()))
-    now = start
-    for _ in range(turns):
-        miss = now - goal
-        if np.abs(miss).sum() <= tolerance * max(1.0, goal.sum()):
+    now, least, idle = start, np.inf, 0
+    while (left := np.abs(now - goal).sum() / max(1.0, goal.sum())) > tolerance:
+        # Targets that no rates can meet leave a miss that stops shrinking.
+        idle = idle + 1 if left > 0.99 * least else 0
+        least = min(least, left)
+        if idle == _IDLE_TURNS:
+            _LOG.warning("mixing stops %.2f %% of all tokens away from its targets", 100 * left)
             break
+        miss = now - goal
         # Each domain's miss is measured against its own size; steps of length 1 then never overshoot.
         steps = np.vstack([steps, miss / scale])
         now = expected(steps)
@@ -161,8 +171,10 @@ def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     of copies, the largest of theirs.
     """
     added = [c for c in mixed.columns if c != "doc_id"]
-    rates = (mixed.groupBy(F.col("doc_id").alias("mixed_doc")).agg(F.max(F.struct("copies", *[c for c in added if c != "copies"])).alias("mix"))
-             .where("mix.copies > 0"))
-    joined = docs.drop(*added, "copy").join(rates, F.col("doc_id").eqNullSafe(F.col("mixed_doc")))
-    return joined.select("*", *[F.col(f"mix.{c}").alias(c) for c in added],
-                         F.explode(F.expr("sequence(1L, mix.copies)")).alias("copy")).drop("mixed_doc", "mix")
+    docs = docs.drop(*added, "copy")
+    mixed_doc, mix = unused_name(docs, "mixed_doc"), unused_name(docs, "mix")
+    rates = (mixed.groupBy(F.col("doc_id").alias(mixed_doc)).agg(F.max(F.struct("copies", *[c for c in added if c != "copies"])).alias(mix))
+             .where(F.col(f"{mix}.copies") > 0))
+    joined = docs.join(rates, F.col("doc_id").eqNullSafe(F.col(mixed_doc)))
+    return joined.select(*docs.columns, *[F.col(f"{mix}.{c}").alias(c) for c in added],
+                         F.explode(F.expr(f"sequence(1L, {mix}.copies)")).alias("copy"))

@@ -4,7 +4,7 @@ Emails, IP addresses, payment cards and phone numbers are found by pattern.
 They are seeds: the words around them, such as ``contact:`` or ``write to``,
 become patterns of their own, scored by how many of the identifiers beside
 them are known.  Trusted contexts make the other identifiers beside them known
-in turn, which raises further contexts, for a few turns.
+in turn, which raises further contexts, until nothing new is found.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from staylytics.llm.storage import materialise
+from staylytics.llm.storage import materialise, unused_name
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -139,22 +139,27 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "base", "uses"])
 
 
-def _learned(found: DataFrame, turns: int, trust: float, support: int) -> DataFrame:
-    """Spans of identifiers in trusted contexts: (doc_id, learned)."""
+def _learned(found: DataFrame, trust: float, support: int) -> DataFrame:
+    """Spans of identifiers in trusted contexts: (doc_id, learned).
+
+    Contexts and identifiers vouch for each other in turns, until a turn finds
+    no new identifier.
+    """
     uses = materialise(found.where("size(uses) > 0").selectExpr("doc_id", "inline(uses)"), "labelled")
     graph = uses.groupBy("label", "value").agg(F.max("known").alias("known"))
-    labels = None
-    for _ in range(turns):
+    known, before = graph.where("known").count(), -1
+    while known > before:
         # A context is trusted by the share of different values in it that are known.
         labels = (graph.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("n_known"))
                   .where((F.col("n_known") >= support) & (F.col("n_known") >= trust * F.col("n"))).select("label"))
         values = graph.join(labels, "label").select("value").distinct().withColumn("reached", F.lit(True))
         graph = materialise(graph.join(values, "value", "left").selectExpr("label", "value", "known OR reached IS NOT NULL AS known"), "labels")
+        known, before = graph.where("known").count(), known
     return (uses.where("NOT known").join(graph.where("known").select("label", "value"), ["label", "value"])
             .groupBy("doc_id").agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("learned")))
 
 
-def find_personal_data(docs: DataFrame, turns: int = 3, trust: float = 0.6, support: int = 5) -> DataFrame:
+def find_personal_data(docs: DataFrame, trust: float = 0.6, support: int = 5) -> DataFrame:
     """Find personal data in every text of ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``base`` (spans of the fixed patterns) and ``learned``
@@ -167,7 +172,7 @@ def find_personal_data(docs: DataFrame, turns: int = 3, trust: float = 0.6, supp
     span = "array<struct<kind:int,start:int,end:int>>"
     found = materialise(docs.select("doc_id", "text").mapInArrow(
         _search, f"doc_id {kind}, base {span}, uses array<struct<label:string,value:binary,start:int,end:int,known:boolean>>"), "spans")
-    learned = materialise(_learned(found, turns, trust, support), "learned")
+    learned = materialise(_learned(found, trust, support), "learned")
     return found.join(learned, "doc_id", "left").select("doc_id", "base", F.coalesce("learned", F.expr(f"cast(array() AS {span})")).alias("learned"))
 
 
@@ -184,18 +189,23 @@ def mask(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The same rows and columns with personal data in ``text`` replaced, as by ``mask``."""
-    spans = materialise(find_personal_data(docs.select("doc_id", "text")).where("size(base) + size(learned) > 0")
-                        .dropDuplicates(["doc_id"]).selectExpr("doc_id AS span_doc", "concat(base, learned) AS found_spans"), "masks")
+    """The same rows and columns with personal data in ``text`` replaced, as by ``mask``.
+
+    Spans belong to a text, not to a ``doc_id``, so repeated or missing ids do no harm.
+    """
+    text_key, found_spans = unused_name(docs, "text_key"), unused_name(docs, "found_spans")
+    keyed = docs.withColumn(text_key, F.sha2("text", 256))
+    spans = materialise(find_personal_data(keyed.select(F.col(text_key).alias("doc_id"), "text")).where("size(base) + size(learned) > 0")
+                        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias(text_key), F.concat("base", "learned").alias(found_spans)), "masks")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.names.index("text")
             texts = [mask(t.as_py(), [(s["kind"], s["start"], s["end"]) for s in found.as_py() or []])
-                     for t, found in zip(batch.column("text"), batch.column("found_spans"))]
+                     for t, found in zip(batch.column("text"), batch.column(found_spans))]
             columns = list(batch.columns)[:-1]
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    joined = docs.join(spans, docs["doc_id"] == spans["span_doc"], "left").drop("span_doc")
+    joined = keyed.join(spans, text_key, "left").select(*docs.columns, found_spans)
     return joined.mapInArrow(replace, docs.schema)

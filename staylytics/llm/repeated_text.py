@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from staylytics.llm import blocks
+from staylytics.llm.skew import join_counted
 from staylytics.llm.storage import materialise
 
 #: Bytes that a trigger hash covers, and the longest way from a place to its trigger.
 TRIGGER, REACH = 16, 128
-_PLACE_BITS = np.uint64(28)
+# A block of over 1 MB is a single text, and Spark's texts are shorter than 2**31 bytes.
+_PLACE_BITS = np.uint64(31)
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,9 +136,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     kind = dict(docs.dtypes)["doc_id"]
     runs = docs.mapInArrow(_parse(length), f"doc_id {kind}, first int, more int, core long, around long")
-    cores = (runs.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("lo"), F.max("around").alias("hi"))
-             .where("n > 1").selectExpr("core", "lo < hi AS mixed"))
-    shared = materialise(runs.join(cores, "core"), "phrases")
+    cores = materialise(runs.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("lo"), F.max("around").alias("hi"))
+                        .where("n > 1").selectExpr("core", "n", "lo < hi AS mixed"), "cores")
+    shared = materialise(join_counted(runs, cores, "core"), "phrases")
     whole = shared.where("NOT mixed")
     # Where a core stands in different surroundings, one run speaks for each kind of them.
     kinds = materialise(shared.where("mixed").groupBy("core", "around").agg(

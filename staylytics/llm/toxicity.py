@@ -2,9 +2,9 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one on the
 words peculiar to toxic text.  Every word of a document is a window, or
-several if it is long: each is compressed once with each dictionary, and the lengths say which kind of
-text it resembles.  How much they speak for toxic text is
-calibrated on labelled documents that the dictionaries have not seen.
+several if it is long: each is compressed once with each dictionary, and the
+lengths say which kind of text it resembles.  How much they speak for toxic
+text is calibrated on labelled documents that the dictionaries have not seen.
 
 Text is widened to two bytes a character before compression, so that a short
 matching word saves more than the bytes that describe the match.
@@ -80,20 +80,20 @@ def _grams(text: bytes) -> np.ndarray:
     return grams
 
 
-def _document_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.unique(_grams(t)) for t in texts]), return_counts=True)
+def _document_counts(texts: list[Counter]) -> tuple[np.ndarray, np.ndarray]:
+    """Letter groups of the words, and how many texts hold each."""
+    return np.unique(np.concatenate([np.unique(_grams(b"\0".join(b" " + w + b" " for w in t))) for t in texts]), return_counts=True)
 
 
-def _peculiar_words(toxic: list[bytes], ordinary: list[bytes], lift: float) -> Counter:
+def _peculiar_words(toxic: list[Counter], ordinary: list[Counter], lift: float) -> Counter:
     """Uses of each word that holds letters found ``lift`` times as often in toxic documents as in ordinary ones."""
     known, known_n = _document_counts(ordinary)
     grams, n = _document_counts(toxic)
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    elsewhere = np.where(known[at] == grams, known_n[at], 0)
+    elsewhere = np.where(known[at] == grams, known_n[at], 0) if len(known) else 0
     ratio = (n / len(toxic)) / ((elsewhere + 0.5) / len(ordinary))
     peculiar = set(grams[(ratio >= lift) & (n >= max(2, len(toxic) // 100))].tolist())
-    uses = Counter(w for text in toxic for w in text.split())
-    return Counter({w: k for w, k in uses.items() if not peculiar.isdisjoint(_grams(b" " + w + b" ").tolist())})
+    return Counter({w: k for w, k in sum(toxic, Counter()).items() if not peculiar.isdisjoint(_grams(b" " + w + b" ").tolist())})
 
 
 def _dictionary(uses: Counter, size: int) -> bytes:
@@ -151,39 +151,40 @@ class CompressionModel:
             self._lengths[word] = found
         return found
 
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """Summed, mean and strongest evidence over all words of the text."""
-        words = _words(text)
+    def features(self, words: Counter) -> tuple[float, float, float]:
+        """Summed, mean and strongest evidence over all words of a text."""
         if not words:
             return 0.0, 0.0, 0.0
         evidence, lengths = self.evidence, self.lengths
-        values = [evidence.get(lengths(w), 0.0) for w in words]
-        total = math.fsum(values)
-        return (math.copysign(math.log1p(abs(total)), total), 10.0 * total / len(values), max(values))
+        values = [(evidence.get(lengths(w), 0.0), n) for w, n in words.items()]
+        total = math.fsum(v * n for v, n in values)
+        return (math.copysign(math.log1p(abs(total)), total), 10.0 * total / words.total(), max(values)[0])
 
     def score(self, text: str | None) -> float:
         a, b, c, bias = self.weights
-        x, y, z = self.features(text)
+        x, y, z = self.features(Counter(_words(text)))
         return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, a * x + b * y + c * z + bias))))
 
 
-def fit(toxic: list[str], ordinary: list[str], lift: float = 12.0, size: int = 8_000) -> CompressionModel:
+def fit(toxic: list[Counter], ordinary: list[Counter], lift: float = 12.0, size: int = 8_000) -> CompressionModel:
     """Train both dictionaries on two thirds of the texts and calibrate on the rest.
 
-    Without texts of both kinds every document scores 0.
+    Each text is given by the uses of its words.  Without texts of both kinds
+    every document scores 0.
     """
+    toxic, ordinary = [t for t in toxic if t], [t for t in ordinary if t]
     if not toxic or not ordinary:
         return CompressionModel(b"", b"", b"", {}, (0.0, 0.0, 0.0, -30.0))
-
-    def joined(texts):
-        return [b" " + b" ".join(_words(t)) + b" " for t in texts]
-
-    train = [joined([t for i, t in enumerate(group) if i % 3 or len(group) < 3]) for group in (toxic, ordinary)]
+    train = [[t for i, t in enumerate(group) if i % 3 or len(group) < 3] for group in (toxic, ordinary)]
     check = [[t for i, t in enumerate(group) if i % 3 == 0 or len(group) < 3] for group in (toxic, ordinary)]
-    frame = _widen((b"".join(train[1]) + b" " * 40)[:40])
-    model = CompressionModel(_dictionary(_peculiar_words(*train, lift), size),
-                             _dictionary(Counter(w for text in train[1] for w in text.split()), 2 * size), frame)
-    counts = [Counter(model.lengths(w) for text in group for w in _words(text)) for group in check]
+    uses = sum(train[1], Counter())
+    frame = _widen((b" " + b" ".join(sorted(train[1][0])) + b" " * 40)[:40])
+    model = CompressionModel(_dictionary(_peculiar_words(*train, lift), size), _dictionary(uses, 2 * size), frame)
+    counts = [Counter() for _ in check]
+    for group, seen in zip(check, counts):
+        for text in group:
+            for word, n in text.items():
+                seen[model.lengths(word)] += n
     totals = [sum(c.values()) + 1.0 for c in counts]
     # Lengths seen only a few times say little either way.
     for lengths in counts[0].keys() | counts[1].keys():
@@ -212,21 +213,29 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 50
     return w
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500,
-                    chars_per_text: int = 20_000) -> tuple[list[str], list[str]]:
-    """Texts of toxic and of ordinary documents to fit on.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [Counter(_words(t.as_py())) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([list(c) for c in counts], pa.list_(pa.binary())),
+             pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))], ["doc_id", "words", "uses"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500) -> tuple[list[Counter], list[Counter]]:
+    """Uses of each word in toxic and in ordinary documents to fit on.
 
-    At most ``rows_per_class`` toxic and twice as many ordinary documents,
-    chosen by a hash of their id, and ``chars_per_text`` characters of each:
-    that bounds what reaches the Spark driver whatever the size of the corpus.
+    At most ``rows_per_class`` toxic and twice as many ordinary documents are
+    taken, chosen by a hash of their id.  Their whole texts are counted in
+    tasks; only each document's different words reach the Spark driver.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    keyed = docs.select("doc_id", F.substring("text", 1, chars_per_text).alias("text")).where("text is not null")
+    kind = dict(docs.dtypes)["doc_id"]
     groups = []
     for toxic, most in ((1, rows_per_class), (0, 2 * rows_per_class)):
         chosen = marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        rows = keyed.join(chosen, "doc_id").select("doc_id", "text").collect()
-        groups.append([r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text))])
+        rows = docs.select("doc_id", "text").where("text is not null").join(chosen.select("doc_id"), "doc_id").mapInArrow(
+            _count_words, f"doc_id {kind}, words array<binary>, uses array<long>").collect()
+        groups.append([Counter(dict(zip(map(bytes, r.words), r.uses))) for r in sorted(rows, key=lambda r: (r.doc_id, r.words))])
     return groups[0], groups[1]
 
 

@@ -111,6 +111,10 @@ def test_small_hosts_are_drawn_to_the_mean(spark):
     assert rates["big"].fail_rate < rates["tiny"].fail_rate < 1
 
 
+def _uses(text):
+    return Counter(toxicity._words(text))
+
+
 def test_toxicity_finds_unseen_documents_and_leaves_clean_ones(spark):
     rng = random.Random(1)
     plain = ["".join(rng.choice("bdfglmnr") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(3000)]
@@ -118,7 +122,7 @@ def test_toxicity_finds_unseen_documents_and_leaves_clean_ones(spark):
 
     def text(toxic):
         return " ".join(rng.choice(slurs) if toxic and rng.random() < 0.05 else rng.choice(plain) for _ in range(200))
-    model = toxicity.fit([text(True) for _ in range(90)], [text(False) for _ in range(200)])
+    model = toxicity.fit([_uses(text(True)) for _ in range(90)], [_uses(text(False)) for _ in range(200)])
     cases = [(i, text(i % 2 == 0)) for i in range(80)] + [(100, None), (102, "")]
     scored = _by_id(toxicity.score_toxicity(spark.createDataFrame(cases, "doc_id long, text string"), model))
     wrong = sum((scored[i].toxicity >= 0.7) != (i % 2 == 0) for i in range(80))
@@ -136,7 +140,7 @@ def test_toxicity_reads_text_without_ascii_spaces_to_its_end():
     def text(toxic):
         clean = "".join(rng.choice(plain) for _ in range(200))
         return clean + "".join(rng.choice(slurs) + rng.choice(plain) for _ in range(20 * toxic)) + clean[:30]
-    model = toxicity.fit([text(True) for _ in range(90)], [text(False) for _ in range(200)])
+    model = toxicity.fit([_uses(text(True)) for _ in range(90)], [_uses(text(False)) for _ in range(200)])
     assert sum((model.score(text(i % 2 == 0)) >= 0.7) != (i % 2 == 0) for i in range(80)) <= 4
 
     words = ["word", "other", "\u00e9t\u00e9"] * 30
@@ -241,6 +245,14 @@ def test_any_context_of_known_identifiers_reveals_others(spark, seed, hidden):
     assert masked[90].text == "order no AB-999999"
 
 
+def test_each_text_is_masked_by_itself(spark):
+    # Addresses made up for the test; rows share an id, and columns have names used inside.
+    rows = [(1, "ann.other@mail.example wrote", "a"), (1, "write to bob@mail.example", "b"), (None, "x@mail.example", None)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, found_spans string"))
+    assert {r.text for r in masked.collect()} == {"[EMAIL] wrote", "write to [EMAIL]", "[EMAIL]"}
+    assert masked.columns == ["doc_id", "text", "found_spans"]
+
+
 def test_contamination_matches_a_search_for_every_window(spark, docs, no_docs, rows):
     benchmark = [(1, " ".join(rows[10][1].split()[4:24]).upper()), (2, "word1!"), (2, "word1!"), (3, None), (4, "..."), (10, "Wort7É wort7é")]
     table = spark.createDataFrame(benchmark, "item_id long, text string")
