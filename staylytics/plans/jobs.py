@@ -35,12 +35,14 @@ def store_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{workspace_dir(spark, root)}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written there to the end."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there.
+
+    Tables whose partitions are replaced one by one have no ``_SUCCESS`` file,
+    so any partition or data file counts; those appear only once they are complete.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/[!._]*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 def _write_by_city(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -92,7 +94,7 @@ def load_market(spark: SparkSession, root: str, city: str | None = None, fmt: st
     if reader is not None:
         return reader(city)
     path = store_path(spark, root, CLEANED)
-    if not _exists(spark, path):
+    if not stored(spark, path):
         return spark.createDataFrame([], CLEAN_SCHEMA)
     df = spark.read.format(fmt).load(path)
     if city is not None:
@@ -108,11 +110,11 @@ def market_etl(spark: SparkSession, root: str) -> DataFrame:
 
 def load_market_default(spark: SparkSession, root: str) -> DataFrame:
     """The largest stored market's cleaned rows (building the store first if needed)."""
-    if not _exists(spark, store_path(spark, root, CLEANED)):
+    if not stored(spark, store_path(spark, root, CLEANED)):
         run_market_etl(spark, root)
-    stored = load_market(spark, root)
-    top = stored.groupBy("city").count().orderBy(F.col("count").desc(), F.col("city")).limit(1)
-    return stored.join(top.select("city"), "city", "left_semi")
+    markets = load_market(spark, root)
+    top = markets.groupBy("city").count().orderBy(F.col("count").desc(), F.col("city")).limit(1)
+    return markets.join(top.select("city"), "city", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -191,8 +193,8 @@ def run_market_insights(spark: SparkSession, root: str, cities: list[str] | None
     done = clean.select("city").distinct()
     statistics = store_path(spark, root, STATISTICS)
     _write_by_city(tables["describe_listings"], statistics)
-    stored = spark.read.schema(tables["describe_listings"].schema).parquet(statistics)
-    tables["describe_listings"] = stored.join(done, "city", "left_semi").select(tables["describe_listings"].columns)
+    saved = spark.read.schema(tables["describe_listings"].schema).parquet(statistics)
+    tables["describe_listings"] = saved.join(done, "city", "left_semi").select(tables["describe_listings"].columns)
     long = None
     for name, df in tables.items():
         part = to_long_insight(name, df, INSIGHT_KEYS[name])
@@ -202,6 +204,12 @@ def run_market_insights(spark: SparkSession, root: str, cities: list[str] | None
     return spark.read.schema(long.schema).parquet(path).join(done, "city", "left_semi")
 
 
+def load_insights(spark: SparkSession, root: str) -> DataFrame:
+    """The stored insights of all markets; they are computed first where none were stored yet."""
+    path = store_path(spark, root, INSIGHTS)
+    return spark.read.parquet(path) if stored(spark, path) else run_market_insights(spark, root)
+
+
 def market_insights(spark: SparkSession, root: str) -> DataFrame:
     """Insights and summary statistics of every city, in one long table."""
     return run_market_insights(spark, root).select("city", "insight", "label", "measure", "value", "note")

@@ -17,9 +17,10 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, multi
     Columns may stand in any order; extra ones are ignored and absent ones are
     null, as is every field that spells a missing value or doesn't fit its
     type.  ``multiline`` allows line breaks inside quoted fields; each file is
-    then read by one task.
+    then read by one task.  Files whose header lines differ are refused: read
+    them one by one and unite the results.
     """
-    raw = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=multiline, inferSchema=False)
+    raw = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=multiline, inferSchema=False, enforceSchema=False)
     present = set(raw.columns)
 
     def field(f: T.StructField):
