@@ -28,6 +28,7 @@ from staylytics.sources import catalog
 
 # Store folders, relative to the store root.
 CLEANED, QUARANTINE_CAL, QUARANTINE_LST = "cleaned", "quarantine_calendar", "quarantine_listings"
+REJECT_COUNTS = "quarantine_counts"
 INSIGHTS, STATISTICS = "insights", "statistics"
 
 
@@ -45,12 +46,36 @@ def stored(spark: SparkSession, path: str) -> bool:
     return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
-def _write_by_city(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_by_city(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite only the city partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("city").format(fmt).save(path))
 
 
+def save_state(state: DataFrame, path: str) -> DataFrame:
+    """Store what was fitted per city, in place of that of earlier runs, and read it back.
+
+    Later runs can apply the stored state to new rows without fitting again.
+    """
+    write_by_city(state, path)
+    return state.sparkSession.read.schema(state.schema).parquet(path).select(state.columns)
+
+
+def quarantine(rejected: DataFrame, markets: DataFrame, path: str) -> DataFrame:
+    """Store the rejected rows, each with its ``reason``, in place of all earlier ones of ``markets``; returns the stored table.
+
+    Every market gets a row without a reason, so that one whose rows are all
+    sound by now loses its old rejects too.
+    """
+    write_by_city(rejected.unionByName(markets.select("city").distinct(), allowMissingColumns=True), path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path).where("reason IS NOT NULL").select(rejected.columns)
+
+
+def count_rejects(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per city and reason."""
+    return rejected.groupBy("city", "reason").agg(F.count("*").alias("rejected"))
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
@@ -76,11 +101,11 @@ def run_market_etl(spark: SparkSession, root: str, cities: list[str] | None = No
         markets = markets.where(F.col("city").isin(cities))
     listings = inputs.raw(spark, root, "listings").join(markets, "city", "left_semi")
     calendar = inputs.raw(spark, root, "calendar").join(markets, "city", "left_semi")
-    _write_by_city(val.validate_calendar(calendar, listings), store_path(spark, root, QUARANTINE_CAL))
-    _write_by_city(val.validate_listings(listings), store_path(spark, root, QUARANTINE_LST))
+    quarantine(val.validate_calendar(calendar, listings), markets, store_path(spark, root, QUARANTINE_CAL))
+    quarantine(val.validate_listings(listings), markets, store_path(spark, root, QUARANTINE_LST))
     cleaned = clean_operator(listings, rollup_nights(latest_nights(calendar)))
     path = store_path(spark, root, CLEANED)
-    _write_by_city(cleaned, path, fmt)
+    write_by_city(cleaned, path, fmt)
     return path
 
 
@@ -192,7 +217,7 @@ def run_market_insights(spark: SparkSession, root: str, cities: list[str] | None
     # The quartiles are the dear part: store them first and reuse what was stored.
     done = clean.select("city").distinct()
     statistics = store_path(spark, root, STATISTICS)
-    _write_by_city(tables["describe_listings"], statistics)
+    write_by_city(tables["describe_listings"], statistics)
     saved = spark.read.schema(tables["describe_listings"].schema).parquet(statistics)
     tables["describe_listings"] = saved.join(done, "city", "left_semi").select(tables["describe_listings"].columns)
     long = None
@@ -200,7 +225,7 @@ def run_market_insights(spark: SparkSession, root: str, cities: list[str] | None
         part = to_long_insight(name, df, INSIGHT_KEYS[name])
         long = part if long is None else long.unionByName(part)
     path = store_path(spark, root, INSIGHTS)
-    _write_by_city(long, path)
+    write_by_city(long, path)
     return spark.read.schema(long.schema).parquet(path).join(done, "city", "left_semi")
 
 

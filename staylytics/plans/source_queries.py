@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.operators import validation as val
-from staylytics.plans import inputs
+from staylytics.plans import inputs, jobs
 from staylytics.sources import catalog
 from staylytics.sources.metrics_log import latest_metrics
 
@@ -34,11 +34,18 @@ def latest_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return val.validate_calendar(inputs.raw(spark, root, "calendar"), inputs.raw(spark, root, "listings"))
+    """Calendar rows that break a rule, as stored in quarantine; their counts per city and reason are stored beside them."""
+    calendar = inputs.raw(spark, root, "calendar")
+    rejected = jobs.quarantine(val.validate_calendar(calendar, inputs.raw(spark, root, "listings")), calendar,
+                               jobs.store_path(spark, root, jobs.QUARANTINE_CAL))
+    jobs.count_rejects(rejected).write.mode("overwrite").parquet(jobs.store_path(spark, root, jobs.REJECT_COUNTS))
+    return rejected
 
 
 def validate_raw_listings(spark: SparkSession, root: str) -> DataFrame:
-    return val.validate_listings(inputs.raw(spark, root, "listings"))
+    """Listing rows with each rule that they break, as stored in quarantine."""
+    listings = inputs.raw(spark, root, "listings")
+    return jobs.quarantine(val.validate_listings(listings), listings, jobs.store_path(spark, root, jobs.QUARANTINE_LST))
 
 
 # ---------------------------------------------------------------------------

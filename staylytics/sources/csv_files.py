@@ -39,3 +39,9 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw calendar nights, one per line."""
     return read_csv_by_name(spark, path, CALENDAR_SCHEMA, multiline=False)
+
+
+def ingest_csv(rows: DataFrame, table: str) -> DataFrame:
+    """Write rows read from CSV as a new columnar ``table`` once, for all later reads, and return it."""
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
