@@ -85,6 +85,13 @@ def _document_counts(texts: list[Counter]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.unique(_grams(b"\0".join(b" " + w + b" " for w in t))) for t in texts]), return_counts=True)
 
 
+def _all_uses(texts: list[Counter]) -> Counter:
+    uses = Counter()
+    for text in texts:
+        uses.update(text)
+    return uses
+
+
 def _peculiar_words(toxic: list[Counter], ordinary: list[Counter], lift: float) -> Counter:
     """Uses of each word that holds letters found ``lift`` times as often in toxic documents as in ordinary ones."""
     known, known_n = _document_counts(ordinary)
@@ -93,7 +100,7 @@ def _peculiar_words(toxic: list[Counter], ordinary: list[Counter], lift: float)
     elsewhere = np.where(known[at] == grams, known_n[at], 0) if len(known) else 0
     ratio = (n / len(toxic)) / ((elsewhere + 0.5) / len(ordinary))
     peculiar = set(grams[(ratio >= lift) & (n >= max(2, len(toxic) // 100))].tolist())
-    return Counter({w: k for w, k in sum(toxic, Counter()).items() if not peculiar.isdisjoint(_grams(b" " + w + b" ").tolist())})
+    return Counter({w: k for w, k in _all_uses(toxic).items() if not peculiar.isdisjoint(_grams(b" " + w + b" ").tolist())})
 
 
 def _dictionary(uses: Counter, size: int) -> bytes:
@@ -177,7 +184,7 @@ def fit(toxic: list[Counter], ordinary: list[Counter], lift: float = 12.0, size:
         return CompressionModel(b"", b"", b"", {}, (0.0, 0.0, 0.0, -30.0))
     train = [[t for i, t in enumerate(group) if i % 3 or len(group) < 3] for group in (toxic, ordinary)]
     check = [[t for i, t in enumerate(group) if i % 3 == 0 or len(group) < 3] for group in (toxic, ordinary)]
-    uses = sum(train[1], Counter())
+    uses = _all_uses(train[1])
     frame = _widen((b" " + b" ".join(sorted(train[1][0])) + b" " * 40)[:40])
     model = CompressionModel(_dictionary(_peculiar_words(*train, lift), size), _dictionary(uses, 2 * size), frame)
     counts = [Counter() for _ in check]
