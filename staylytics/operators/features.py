@@ -158,3 +158,12 @@ def apply_dummies(clean: DataFrame, levels: DataFrame, columns: list[str] = DUMM
     joined = long.join(levels, ["city", "column_name"])
     return joined.select("city", "id", "column_name", "level",
                          F.coalesce((F.col("v") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
+
+
+def encode_levels(clean: DataFrame, levels: DataFrame, columns: list[str] = DUMMY_COLUMNS) -> DataFrame:
+    """One row per listing with its city's levels in ``names`` and their 0/1 values in ``marks``, in the same order."""
+    known = levels.groupBy("city").agg(F.sort_array(F.collect_set(F.struct("column_name", "level"))).alias("_levels"))
+    own = "map(" + ", ".join(f"{text(c)}, {ident(c)}" for c in columns) + ")"
+    return clean.join(known, "city", "left").selectExpr(
+        "city", "id", "transform(coalesce(_levels, array()), l -> concat(l.column_name, '_', l.level)) AS names",
+        f"transform(coalesce(_levels, array()), l -> if({own}[l.column_name] <=> l.level, 1, 0)) AS marks")
