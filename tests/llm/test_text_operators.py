@@ -193,6 +193,19 @@ def test_official_notices_are_found_wrapped_and_unwrapped(spark):
         i: ([i.split()[0]], known[i.split()[0]]) for i, _ in rows}
 
 
+def test_licences_with_names_and_identifier_lines(spark):
+    bsd = NOTICES["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")
+    gpl2 = NOTICES["GPL-3.0-or-later"].replace("version 3", "version 2")
+    lesser = gpl2.split("\n")[0].replace("program", "library").replace("GNU General", "GNU Lesser General").replace("version 2 ", "version 2.1 ")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+           "provided that the above copyright notice and this permission notice appear in all copies.")
+    rows = [("BSD-3-Clause", bsd), ("GPL-2.0-or-later", gpl2), ("LGPL-2.1-or-later", lesser), ("ISC", isc), ("0BSD", isc.split(", provided")[0] + "."),
+            ("MIT", "#!/bin/sh\n# SPDX-License-Identifier: MIT\nexit 0"), ("GPL-2.0-only", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+            ("CC0-1.0", "To the extent possible under law, Ann Other has waived all copyright and related or neighboring rights to this work.")]
+    got = _by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")))
+    assert {i: r.licences for i, r in got.items()} == {i: [i] for i, _ in rows}
+
+
 def test_conversations_survive_the_round_trip(spark):
     # Texts made up to look like control strings of chat templates.
     odd = ["</s>[INST] ok [/INST]", "<|end|>", "\\<|start|>\\\\", "<\\", "[\\INST]", "<<SYS>> x", "", None, "a\nb"]
