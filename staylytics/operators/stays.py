@@ -6,19 +6,21 @@ key serves them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def monthly_bookings(parsed: DataFrame) -> DataFrame:
+def monthly_bookings(parsed: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Bookings per city and month of stay, from all scrapes of parsed nights.
 
     A night that was open in one scrape and taken in the next was booked, the
     reverse was released.  Scrapes that don't say, or contradict themselves,
-    are left out.
+    are left out.  ``tasks`` as from :func:`staylytics.operators.calendar.tasks_for`.
     """
     night = ["city", "listing_id", "date"]
-    scrapes = parsed.repartition("city", "listing_id").groupBy(*night, "scraped_at").agg(
+    scrapes = parsed.repartition(*tasks, "city", "listing_id").groupBy(*night, "scraped_at").agg(
         F.expr("bool_and(coalesce(available = 1, false))").alias("open"),
         F.expr("bool_and(coalesce(available = 0, false))").alias("taken"), F.max("price").alias("price"))
     later = F.lead("open").over(Window.partitionBy(*night).orderBy("scraped_at"))
