@@ -2,23 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from staylytics.session import ensure_checkpoint_dir
-
-
-def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+from staylytics.session import materialise
 
-    Later steps then read the table instead of repeating the work behind it,
-    and a lost executor costs only the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["materialise", "unused_name"]
 
 
 def unused_name(df: DataFrame, name: str) -> str:
