@@ -48,6 +48,18 @@ def test_models_and_scalers_do_not_read_the_calendar_again(spark, data_root):
         assert "calendar.parquet" not in _plan(rows)
 
 
+def test_dates_of_nights_are_read_without_a_date_format(spark):
+    # Dates and amounts made up for the test, some of them no dates or amounts.
+    rows = [("2026-07-01", "$1,250.50"), ("2026-02-30", "$ 7 "), ("2026-07-01\n", "1"), ("2026-7-01", "1"), (" 2026-07-1", "1"), ("2026-07-02", "1.250,00"),
+            ("2026-07-03", "$$5"), ("2026-07-04", "1e5"), ("2026-07-05", "$ 7\n"), ("2026-07-06", ",5"), ("2026-07-07", "5."), ("2026-07-08", "-5")]
+    raw = spark.createDataFrame(rows, "date string, price string").selectExpr(
+        "'a' AS city", "1L AS listing_id", "*", "price AS adjusted_price", "'t' AS available", "1L AS minimum_nights", "9L AS maximum_nights",
+        "TIMESTAMP_NTZ '2026-06-01 00:00:00' AS scraped_at")
+    found = calendar.parse_nights(raw)
+    assert "gettimestamp" not in _plan(found)
+    assert {(r.date.day, r.price) for r in found.collect()} == {(1, 1250.5), (2, None), (3, None), (4, None), (5, 7.0), (6, 5.0), (7, None), (8, None)}
+
+
 def test_unknown_listings_are_found_without_shuffling_the_calendar(spark, data_root):
     raw = inputs.raw(spark, data_root, "calendar")
     found = validate_calendar(raw, inputs.raw(spark, data_root, "listings"))
