@@ -60,6 +60,10 @@ def test_dates_of_nights_are_read_without_a_date_format(spark):
     assert {(r.date.day, r.price) for r in found.collect()} == {(1, 1250.5), (2, None), (3, None), (4, None), (5, 7.0), (6, 5.0), (7, None), (8, None)}
 
 
+def test_cleaning_sorts_the_calendar_once(spark, data_root):
+    assert "calendar.parquet" not in _plan(inputs.clean(spark, data_root))
+
+
 def test_unknown_listings_are_found_without_shuffling_the_calendar(spark, data_root):
     raw = inputs.raw(spark, data_root, "calendar")
     found = validate_calendar(raw, inputs.raw(spark, data_root, "listings"))
