@@ -66,3 +66,17 @@ def test_new_listings_are_encoded_with_the_stored_vocabulary(spark, data_root):
     few = inputs.clean(spark, data_root).where(F.col("city") == CITIES[0]).limit(3)
     again = fe.apply_top_n_indicators(few, vocabulary)
     assert again.count() == 3 and again.exceptAll(encoded).isEmpty()
+
+
+def test_markets_are_built_from_one_cleaned_table(spark, data_root, tmp_path, monkeypatch):
+    made, clean, train = [], inputs.clean, training.run_market_training
+    monkeypatch.setattr(inputs, "clean", lambda *of: made.append(clean(*of)) or made[-1])
+    monkeypatch.setattr(training, "run_market_training", lambda spark, root, clean: train(spark, root, CITIES, clean))
+    spark.conf.set("staylytics.store.dir", str(tmp_path))
+    try:
+        published = training.publish_market(spark, data_root).where("published").collect()
+        assert {r.city for r in published} == set(CITIES) and len(made) == 1
+        assert training.score_scenarios(spark, data_root).where("band IS NOT NULL").select("city").distinct().count() == len(CITIES)
+    finally:
+        spark.conf.unset("staylytics.store.dir")
+    assert len(made) == 2
