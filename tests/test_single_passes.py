@@ -42,6 +42,18 @@ def test_long_calendars_are_dealt_out_to_more_tasks(spark, data_root, monkeypatc
     assert more.count() == usual.count() and more.exceptAll(usual).isEmpty()
 
 
+def test_tasks_stay_small_where_the_session_has_many_partitions(spark, data_root, monkeypatch):
+    raw = inputs.raw(spark, data_root, "calendar")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert calendar.tasks_for(raw) == []
+    monkeypatch.setattr(calendar, "TASK_ROWS", 100)
+    spark.conf.set("spark.sql.shuffle.partitions", "100000")
+    try:
+        assert calendar.tasks_for(raw) == [-(-raw.count() // 100)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_models_and_scalers_do_not_read_the_calendar_again(spark, data_root):
     for rows in (model_queries.prepared_rows(spark, data_root), feature_queries.standard_scale(spark, data_root),
                  profile_queries.market_summary(spark, data_root)):
