@@ -8,6 +8,7 @@ from staylytics.operators import calendar
 from staylytics.operators.calendar import newest_nights
 from staylytics.operators.validation import validate_calendar
 from staylytics.plans import feature_queries, inputs, model_queries, profile_queries
+from staylytics.session import read_in_parts
 from staylytics.streaming import merging
 
 NIGHT = ("city string, listing_id long, date date, available int, price double, adjusted_price double, minimum_nights long, "
@@ -72,6 +73,28 @@ def test_dates_of_nights_are_read_without_a_date_format(spark):
     assert {(r.date.day, r.price) for r in found.collect()} == {(1, 1250.5), (2, None), (3, None), (4, None), (5, 7.0), (6, 5.0), (7, None), (8, None)}
 
 
+def test_long_calendars_are_read_in_parts_that_fit_in_memory(spark, data_root, monkeypatch):
+    name, seen, usual = "spark.sql.files.minPartitionNum", [], calendar.rollup_nights
+    monkeypatch.setattr(calendar, "rollup_nights", lambda nights: (seen.append(spark.conf.get(name, None)), usual(nights))[1])
+    raw = inputs.raw(spark, data_root, "calendar")
+    whole = calendar.store_rollup(raw)
+    monkeypatch.setattr(calendar, "TASK_ROWS", 100)
+    monkeypatch.setattr(calendar, "READ_ROWS", 200)
+    parts = calendar.store_rollup(raw)
+    assert int(seen[1]) == -(-calendar.tasks_for(raw)[0] // 2) > int(seen[0]) and spark.conf.get(name, None) is None
+    assert parts.select("city", "listing_id", "nights").exceptAll(whole.select("city", "listing_id", "nights")).isEmpty()
+
+
+def test_files_are_split_into_the_parts_asked_for(spark, tmp_path):
+    spark.range(1_000_000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        with read_in_parts(spark, 500):
+            assert spark.read.parquet(str(tmp_path / "one")).rdd.getNumPartitions() >= 500
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_cleaning_sorts_the_calendar_once(spark, data_root):
     assert "calendar.parquet" not in _plan(inputs.clean(spark, data_root))
 
