@@ -73,6 +73,17 @@ def test_dates_of_nights_are_read_without_a_date_format(spark):
     assert {(r.date.day, r.price) for r in found.collect()} == {(1, 1250.5), (2, None), (3, None), (4, None), (5, 7.0), (6, 5.0), (7, None), (8, None)}
 
 
+def test_an_adjusted_price_written_like_the_price_is_read_once(spark):
+    # Amounts made up for the test.
+    rows = [("$5.00", "$5.00"), ("$5.00", "$7"), ("$5.00", None), (None, "$7"), ("x", "x"), ("x", "$7")]
+    raw = spark.createDataFrame(rows, "price string, adjusted_price string").selectExpr(
+        "'a' AS city", "1L AS listing_id", "'2026-07-01' AS date", "*", "'t' AS available", "1L AS minimum_nights", "9L AS maximum_nights",
+        "TIMESTAMP_NTZ '2026-06-01 00:00:00' AS scraped_at")
+    found = calendar.parse_nights(raw)
+    assert [(r.price, r.adjusted_price) for r in found.collect()] == [(5, 5), (5, 7), (5, None), (None, 7), (None, None), (None, 7)]
+    assert "_written" in _plan(found) and found.columns == calendar.NIGHT_COLUMNS
+
+
 def test_long_calendars_are_read_in_parts_that_fit_in_memory(spark, data_root, monkeypatch):
     name, seen, usual = "spark.sql.files.minPartitionNum", [], calendar.rollup_nights
     monkeypatch.setattr(calendar, "rollup_nights", lambda nights: (seen.append(spark.conf.get(name, None)), usual(nights))[1])
