@@ -4,10 +4,14 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
+from staylytics.models import gram
 from staylytics.operators import calendar
 from staylytics.operators.calendar import newest_nights
 from staylytics.operators.validation import validate_calendar
 from staylytics.plans import feature_queries, inputs, model_queries, profile_queries
+from staylytics.schemas import MODEL_FEATURES
 from staylytics.session import read_in_parts
 from staylytics.streaming import merging
 
@@ -106,6 +110,18 @@ def test_files_are_split_into_the_parts_asked_for(spark, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_model_rows_of_a_city_stay_together(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "concat('city', id % 3) AS city", "id % 10 < 7 AS in_train", *[f"id * {i + 1}D AS {c}" for i, c in enumerate(MODEL_FEATURES)])
+
+    def tasks_per_city():
+        placed = gram.prescale(rows, MODEL_FEATURES).selectExpr("city", "id", "spark_partition_id() AS task")
+        return {r.city: (r.tasks, r.ids) for r in placed.groupBy("city").agg(F.count_distinct("task").alias("tasks"), F.count_distinct("id").alias("ids")).collect()}
+
+    assert tasks_per_city() == {f"city{i}": (1, 200) for i in range(3)}
+    monkeypatch.setattr(gram, "PART_ROWS", 10)
+    assert all(tasks > 1 and ids == 200 for tasks, ids in tasks_per_city().values())
+
+
 def test_cleaning_sorts_the_calendar_once(spark, data_root):
     assert "calendar.parquet" not in _plan(inputs.clean(spark, data_root))
 
