@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from staylytics.llm import blocks
@@ -28,17 +29,24 @@ _IDLE_TURNS = 10
 _LOG = logging.getLogger(__name__)
 
 
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's words as two-byte hashes, a third of the text's size or less."""
+    for batch in batches:
+        for row, data, offsets in blocks.text_blocks(batch.column("text")):
+            hashes, _, first = blocks.words(data, offsets)
+            words = (hashes % np.uint64(FEATURES)).astype(np.int16)
+            column = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(words)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(column)), column], ["doc_id", "words"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashed word counts per domain of one task's documents."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        domains = batch.column("domain").to_pylist()
-        for row, data, offsets in blocks.text_blocks(batch.column("text")):
-            hashes, _, first = blocks.words(data, offsets)
-            features = (hashes % np.uint64(FEATURES)).astype(np.int64)
-            for i in range(len(offsets) - 1):
-                total = counts.setdefault(domains[row + i], np.zeros(FEATURES, np.int64))
-                total += np.bincount(features[first[i]:first[i + 1]], minlength=FEATURES)
+        for domain in batch.column("domain").unique():
+            words = batch.column("words").filter(pc.equal(batch.column("domain"), domain))
+            total = counts.setdefault(domain.as_py(), np.zeros(FEATURES, np.int64))
+            total += np.bincount(np.frombuffer(b"".join(words.to_pylist()), np.int16), minlength=FEATURES)
     for domain, total in counts.items():
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([domain] * len(at)), pa.array(at, pa.int32()), pa.array(total[at])], ["domain", "feature", "n"])
@@ -49,10 +57,12 @@ def fit_domains(docs: DataFrame, labelled: DataFrame) -> tuple[list[str], np.nda
 
     Returns the domains in order and a matrix of log probabilities, domains by
     hashed words.  All labelled documents count; what reaches the Spark driver
-    is one row of fixed size per domain.
+    is one row of fixed size per domain.  Hashed words, not texts, are shuffled
+    to their domains.
     """
     known = labelled.where("domain IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    counts = (docs.select("doc_id", "text").join(known, "doc_id").select("domain", "text")
+    words = docs.select("doc_id", "text").mapInArrow(_hashed_words, f"doc_id {dict(docs.dtypes)['doc_id']}, words binary")
+    counts = (words.join(known, "doc_id").select("domain", "words")
               .mapInArrow(_word_counts, "domain string, feature int, n long").groupBy("domain", "feature").agg(F.sum("n").alias("n"))).toPandas()
     domains = sorted(counts.domain.unique())
     matrix = np.full((len(domains), FEATURES), 0.5)
@@ -175,6 +185,7 @@ def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     mixed_doc, mix = unused_name(docs, "mixed_doc"), unused_name(docs, "mix")
     rates = (mixed.groupBy(F.col("doc_id").alias(mixed_doc)).agg(F.max(F.struct("copies", *[c for c in added if c != "copies"])).alias(mix))
              .where(F.col(f"{mix}.copies") > 0))
-    joined = docs.join(rates, F.col("doc_id").eqNullSafe(F.col(mixed_doc)))
+    # Rates are small and have one row per document: hashing them saves sorting the texts, which would go to disk again.
+    joined = docs.join(rates.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(mixed_doc)))
     return joined.select(*docs.columns, *[F.col(f"{mix}.{c}").alias(c) for c in added],
                          F.explode(F.expr(f"sequence(1L, {mix}.copies)")).alias("copy"))

@@ -6,6 +6,7 @@ import re
 import textwrap
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -335,3 +336,21 @@ def test_the_weighted_corpus_holds_texts_as_often_as_their_copies(spark, tmp_pat
     # Targets are 0.55 to 0.15, and one document in eight is German; some are repeated and some dropped.
     assert len(copies) < 400 and max(copies.values()) > 1
     assert abs(sum(r.lang == "de" for r in got) / len(got) - 0.15 / 0.7) < 0.05
+
+
+def test_copies_are_taken_without_sorting_texts(spark):
+    table = spark.createDataFrame([(1, "a b"), (1, None), (2, "b"), (None, "c")], "doc_id long, text string")
+    mixed = spark.createDataFrame([(1, 2), (1, 1), (2, 0), (None, 1)], "doc_id long, copies long")
+    got = mixing.take_copies(table, mixed)
+    assert sorted(map(str, got.select("doc_id", "text", "copy").collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r}, copy={c})" for i, t, c in [(1, "a b", 1), (1, "a b", 2), (1, None, 1), (1, None, 2), (None, "c", 1)])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_domains_are_learned_from_all_words_of_labelled_documents(spark):
+    table = spark.createDataFrame([(1, "a b a"), (1, "c"), (2, None), (3, "a"), (4, "d d")], "doc_id long, text string")
+    labelled = spark.createDataFrame([(1, "x"), (1, "y"), (2, "x"), (3, "y"), (9, "z")], "doc_id long, domain string")
+    domains, log_rates = mixing.fit_domains(table, labelled)
+    seen = np.exp(log_rates) * (np.array([[4], [1]]) + mixing.FEATURES / 2)
+    assert domains == ["x", "y"] and [sorted(row[row > 0.6].round(6)) for row in seen] == [[1.5, 1.5, 2.5], [1.5]]
